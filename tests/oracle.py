@@ -30,6 +30,8 @@ def _norm(v):
     if isinstance(v, (int, float, np.integer, np.floating)):
         v = float(v)
         return None if math.isnan(v) else round(v, 6)
+    if v is pd.NaT:
+        return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         v = pd.Timestamp(v)
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
