@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratedigger.session import checkpoint_root
+
 _LOCAL_BITS = 33
 
 
@@ -23,6 +25,7 @@ def with_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     """Add ``name``: 0, 1, ... within each group following ``order`` (a total order)."""
     group_cols = list(group_cols)
     cols = df.columns
+    checkpoint_root(df.sparkSession)
     ordered = (df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
