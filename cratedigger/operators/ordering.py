@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedigger.session import checkpoint_root
+from cratedigger.session import cut_lineage
 
 _LOCAL_BITS = 33
 
@@ -25,10 +25,8 @@ def with_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     """Add ``name``: 0, 1, ... within each group following ``order`` (a total order)."""
     group_cols = list(group_cols)
     cols = df.columns
-    checkpoint_root(df.sparkSession)
-    ordered = (df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = cut_lineage(df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = (ordered.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
                .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     stats = ordered.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"),

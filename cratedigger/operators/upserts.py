@@ -311,8 +311,8 @@ def write_deliveries(store, contents: DataFrame, known: DataFrame) -> DataFrame:
     created = contents.select("playlist_id").distinct().join(
         known.select("playlist_id"), "playlist_id", "left_anti")
     path = f"{store.root}/playlist_contents"
-    (contents.repartition("playlist_id").write.mode("overwrite").partitionBy("playlist_id")
-     .parquet(path))
+    (contents.repartitionByRange("playlist_id", "position").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("playlist_id").parquet(path))
     if not created.isEmpty():
         store.write("created_playlists", created)
     return created
