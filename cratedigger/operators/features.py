@@ -226,3 +226,26 @@ SELECT 'most_frequent', sel.radar_name, track_id,
   {", ".join(f"coalesce(sel.{c}, m_{c}.v) AS {c}" for c in MODEL_FEATURES)} FROM sel
   {" ".join(f"LEFT JOIN m_{c} ON m_{c}.radar_name = sel.radar_name" for c in MODEL_FEATURES)}
 """
+
+
+# Rank error of the approximate quartiles is about 1 / QUANTILE_ACCURACY of the rows.
+QUANTILE_ACCURACY = 10_000
+
+
+def feature_spread_approx(spark: SparkSession, root: str,
+                          accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """n, exact min and max, and approximate quartiles of each audio feature over the
+    latest non-failed feature row of every track, in one pass over the catalog."""
+    feats = cur.current_features(Landed(spark, root))
+    aggs = []
+    for f in AUDIO_FEATURES:
+        x = F.col(f).cast("double")
+        aggs += [F.count(x).alias(f"{f}__n"), F.min(x).alias(f"{f}__min"),
+                 F.max(x).alias(f"{f}__max"),
+                 F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"{f}__q")]
+    wide = feats.agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(
+        F.lit(f).alias("feature"), F.col(f"{f}__n").alias("n"), F.col(f"{f}__min").alias("min"),
+        F.col(f"{f}__q")[0].alias("q1"), F.col(f"{f}__q")[1].alias("median"),
+        F.col(f"{f}__q")[2].alias("q3"), F.col(f"{f}__max").alias("max")) for f in AUDIO_FEATURES]))
+    return wide.select(rows.alias("_r")).select("_r.*")
