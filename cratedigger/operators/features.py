@@ -47,10 +47,10 @@ def with_track_features(rows: DataFrame, landed: Landed, features: Sequence[str]
     when none, or the row is dropped with ``require_features``) and duration_ms from the
     current track row."""
     audio = [f for f in features if f != "duration_ms"]
-    feats = cur.current_features(landed).select("track_id", *audio)
+    feats = cur.current_features(landed, audio).select("track_id", *audio)
     out = rows.join(feats, "track_id", "inner" if require_features else "left")
     if "duration_ms" in features:
-        dur = cur.current_tracks(landed).select("track_id", "duration_ms")
+        dur = cur.current_tracks(landed, ["duration_ms"]).select("track_id", "duration_ms")
         out = out.join(dur, "track_id", "left")
     return out.select(*rows.columns, *[F.col(f).cast("double").alias(f) for f in features])
 

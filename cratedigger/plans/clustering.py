@@ -24,7 +24,7 @@ from cratedigger.operators.features import (MODEL_FEATURES, SQUASH_THRESHOLD, fe
 from cratedigger.operators.kmeans import KMeansFit, assign_to_centres, fit_kmeans
 from cratedigger.operators.ordering import exact_quantiles, with_positions
 from cratedigger.operators.upserts import write_deliveries
-from cratedigger.session import scratch_path
+from cratedigger.session import cut_lineage, scratch_path
 from cratedigger.sources import current as cur
 from cratedigger.sources.landed import AUDIO_FEATURES, Landed
 from cratedigger.sources.models import ModelStore, new_run_token
@@ -49,7 +49,8 @@ CLUSTER_PLACEHOLDER = "{cluster_number}"
 def distinctive_rows(landed: Landed, features: Sequence[str] = MODEL_FEATURES,
                      require_features: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(raw rows, scaling statistics, squashed rows) of each radar's good-target tracks."""
-    rows = feature_rows(landed, "good_targets", features, require_features)
+    # Materialized once: the statistics and the scaled rows both read them.
+    rows = cut_lineage(feature_rows(landed, "good_targets", features, require_features))
     stats = population_stats(rows, ["radar_name"], features)
     scaled = scale_with(rows, stats, ["radar_name"], features)
     return rows, stats, squashed(scaled, features)

@@ -49,21 +49,33 @@ def credit_ids(column: str = "artists") -> Column:
     return F.transform(F.col(column), lambda a: a["id"])
 
 
-def current_tracks(landed: Landed) -> DataFrame:
+def _narrow(raw: DataFrame, keep: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
+    """Only the key/order columns ``keep`` and the wanted ``columns``, so the latest-row
+    struct, and with it the scan, carries nothing else."""
+    if columns is None:
+        return raw
+    return raw.select(*keep, *[c for c in columns if c not in keep])
+
+
+def current_tracks(landed: Landed, columns: Sequence[str] | None = None) -> DataFrame:
     """track_id, album_id, name, artists (ids in credit order), duration_ms, explicit,
-    disc_number, track_number, fetched_at: the latest fetch of each track."""
+    disc_number, track_number, fetched_at: the latest fetch of each track.  With
+    ``columns``, only those columns (plus track_id and fetched_at)."""
     raw = landed.track_payloads.select(
         "track_id", "album_id", "name", credit_ids().alias("artists"), "duration_ms",
         "explicit", "disc_number", "track_number", "fetched_at")
-    return latest_row(raw, ["track_id"], ["fetched_at"])
+    return latest_row(_narrow(raw, ["track_id", "fetched_at"], columns), ["track_id"],
+                      ["fetched_at"])
 
 
-def current_albums(landed: Landed) -> DataFrame:
-    """The latest fetch of each album; ties go to the smallest fetched_for_artist."""
+def current_albums(landed: Landed, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest fetch of each album; ties go to the smallest fetched_for_artist.  With
+    ``columns``, only those columns (plus the key and ordering columns)."""
     raw = landed.album_payloads.select(
         "album_id", "fetched_for_artist", "name", "album_type", "album_group", "release_date",
         "release_date_precision", credit_ids().alias("artists"), "total_tracks", "fetched_at")
-    return latest_row(raw, ["album_id"], ["fetched_at"], ["fetched_for_artist"])
+    return latest_row(_narrow(raw, ["album_id", "fetched_for_artist", "fetched_at"], columns),
+                      ["album_id"], ["fetched_at"], ["fetched_for_artist"])
 
 
 def current_artists(landed: Landed) -> DataFrame:
@@ -82,11 +94,13 @@ def feature_ok() -> Column:
     return cond
 
 
-def current_features(landed: Landed) -> DataFrame:
-    """track_id plus the twelve features of its latest non-failed fetch, and fetched_at."""
+def current_features(landed: Landed, columns: Sequence[str] | None = None) -> DataFrame:
+    """track_id plus the twelve features of its latest non-failed fetch, and fetched_at.
+    With ``columns``, only those features."""
     raw = landed.feature_payloads.filter(feature_ok()).select("track_id", *AUDIO_FEATURES,
                                                                "fetched_at")
-    return latest_row(raw, ["track_id"], ["fetched_at"])
+    return latest_row(_narrow(raw, ["track_id", "fetched_at"], columns), ["track_id"],
+                      ["fetched_at"])
 
 
 def current_analysis(landed: Landed) -> DataFrame:
@@ -112,7 +126,9 @@ def snapshot_tracks(landed: Landed) -> DataFrame:
 
 def playlist_tracks(landed: Landed) -> DataFrame:
     """playlist_id, snapshot_id, track_id for the distinct tracks of each latest snapshot."""
-    latest = latest_snapshots(landed).select("playlist_id", "snapshot_id")
+    headers = landed.playlist_headers.select("playlist_id", "snapshot_id", "collected_at")
+    latest = latest_row(headers, ["playlist_id"], ["collected_at", "snapshot_id"]).select(
+        "playlist_id", "snapshot_id")
     return snapshot_tracks(landed).join(latest, ["playlist_id", "snapshot_id"], "left_semi")
 
 
