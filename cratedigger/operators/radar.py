@@ -353,7 +353,7 @@ WHERE NOT list_bool_or(list_transform(t.artists, lambda a: list_contains(c.remov
 """
 
 
-def judge_tracks(candidates: DataFrame, configs: DataFrame, tracks: DataFrame,
+def screen_tracks(candidates: DataFrame, configs: DataFrame, tracks: DataFrame,
                  features: DataFrame, allowed: DataFrame, banned: DataFrame,
                  keys: list[str]) -> DataFrame:
     """Add ``kept`` to candidates (keys..., radar_name, track_id): the track passes the
@@ -369,8 +369,8 @@ def judge_tracks(candidates: DataFrame, configs: DataFrame, tracks: DataFrame,
     soft = credit_failures(scored.filter(F.col("artist_filter") == "soft"), tracks, None,
                            banned, keys)
     failed = hard.unionByName(soft).distinct().withColumn("_credit_bad", F.lit(True))
-    judged = scored.join(failed, [*keys, "track_id"], "left")
-    return judged.select(*candidates.columns,
+    screened = scored.join(failed, [*keys, "track_id"], "left")
+    return screened.select(*candidates.columns,
                          (F.col("_audio_ok") & F.col("_credit_bad").isNull()).alias("kept"))
 
 
@@ -381,10 +381,10 @@ def track_filters(spark: SparkSession, root: str) -> DataFrame:
     runs = landed.run_history
     cands = runs.select("run_id", "radar_name",
                         F.explode(F.array_distinct("eligible_tracks")).alias("track_id"))
-    judged = judge_tracks(cands, landed.radar_configs, cur.current_tracks(landed),
+    screened = screen_tracks(cands, landed.radar_configs, cur.current_tracks(landed),
                           cur.current_features(landed), _run_artists(landed, "radar_artists"),
                           _run_artists(landed, "removed_artists"), ["run_id"])
-    out = judged.select("run_id", "track_id", "kept")
+    out = screened.select("run_id", "track_id", "kept")
     if log.isEnabledFor(logging.INFO):
         totals = out.agg(F.count(F.lit(1)).alias("n"),
                          F.sum(F.col("kept").cast("int")).alias("k")).first()

@@ -154,9 +154,11 @@ def ordered_playlists(assigned: DataFrame, configs: DataFrame) -> DataFrame:
 
 # Queries.
 
-def distinctive_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """k-means (k = 8) on each radar's squashed, standardized good-target features."""
-    _, _, fit = fit_distinctive(Landed(spark, root))
+def distinctive_clusters(spark: SparkSession, root: str,
+                         features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """k-means (k = 8) on each radar's squashed, standardized good-target features
+    (pass ``WIDE_MODEL_FEATURES`` for the eight-feature variant)."""
+    _, _, fit = fit_distinctive(Landed(spark, root), features)
     return fit.assignments.select("radar_name", "track_id", "cluster", "distance")
 
 
@@ -241,9 +243,10 @@ def feature_spread(spark: SparkSession, root: str) -> DataFrame:
     return box.select("feature", "cluster", "n", "min", "q1", "median", "q3", "max")
 
 
-def train_radar_model(spark: SparkSession, root: str) -> DataFrame:
+def train_radar_model(spark: SparkSession, root: str,
+                      features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Fit and save every radar's distinctive clustering; one row per radar and cluster."""
-    trained = train_models(spark, Landed(spark, root))
+    trained = train_models(spark, Landed(spark, root), features)
     return trained.models.select(
         "radar_name", "model_name",
         F.posexplode(F.arrays_zip(F.col("sizes").alias("size"), F.col("centres").alias("centre")))

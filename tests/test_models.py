@@ -134,6 +134,29 @@ def test_model_roundtrip_scores_identically(spark, sf001):
         store.load(f"{radar}_track_feature_8_nosuchrun")
 
 
+def test_assign_clusters_is_exact_for_the_saved_model(spark, sf001):
+    landed = Landed(spark, sf001)
+    trained = cl.train_models(spark, landed)
+    rows = fe.with_track_features(cl.run_deliveries(landed), landed, fe.MODEL_FEATURES)
+    got = cl.score_with(rows, trained.models).toPandas().set_index(["radar_name", "track_id"])
+    models = trained.models.toPandas().set_index("radar_name")
+    checked = 0
+    for rec in rows.toPandas().itertuples(index=False):
+        if rec.radar_name not in models.index:
+            continue
+        m = models.loc[rec.radar_name]
+        x = np.array([getattr(rec, f) for f in fe.MODEL_FEATURES], dtype=float)
+        sds, means = np.array(m["sds"], dtype=float), np.array(m["means"], dtype=float)
+        z = np.where(np.isnan(x) | (sds == 0), 0.0, (x - means) / np.where(sds == 0, 1, sds))
+        z = np.where(np.abs(z) < m["threshold"], 0.0, z)
+        d = np.sqrt(((np.array([list(c) for c in m["centres"]]) - z) ** 2).sum(axis=1))
+        want = int(np.argmin(d))
+        row = got.loc[(rec.radar_name, rec.track_id)]
+        assert int(row["cluster"]) == want and row["distance"] == pytest.approx(d[want])
+        checked += 1
+    assert checked > 0
+
+
 def test_cluster_delivery_orders_each_playlist(spark, sf001):
     out = cl.cluster_delivery(spark, sf001).toPandas()
     assert not out.duplicated(["radar_name", "track_id"]).any()
