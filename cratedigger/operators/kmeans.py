@@ -39,6 +39,8 @@ DEFAULT_N_INIT = 10
 DEFAULT_MAX_ITER = 300
 # Relative change of a centre coordinate that still counts as "not moved".
 DEFAULT_TOL = 1e-9
+# Largest centre table joined by broadcast; larger ones are shuffled on the group key.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 @dataclass
@@ -208,7 +210,10 @@ def fit_kmeans(points: DataFrame, group_cols: Sequence[str], id_col: str,
         *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)],
         k_col.cast("int").alias("_kmax")))
     active = cut_lineage(_initial_centres(pts, group_cols, d, k_max, seed, n_init))
-    use_broadcast = active.count() <= 200_000
+    # Broadcast the centre table only when its size is known to fit: one row per
+    # (group, start) of k_max x (d + 1) numbers.
+    row_bytes = 8 * (k_max * (d + 1) + 4) + 64 * len(group_cols)
+    use_broadcast = active.count() * row_bytes <= BROADCAST_BYTES
 
     def small(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if use_broadcast else df

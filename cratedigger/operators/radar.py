@@ -211,10 +211,9 @@ def artist_filters(spark: SparkSession, root: str) -> DataFrame:
                         F.when(F.col("_in") & F.col("_out").isNull(), "kept")
                         .when(F.col("_in"), "removed").otherwise("removed_other").alias("status"))
     if log.isEnabledFor(logging.INFO):
-        for row in out.groupBy("radar_name").pivot("status", ["kept", "removed"]).count().collect():
-            log.info("radar %s: input %d, kept %d, removed %d", row["radar_name"],
-                     (row["kept"] or 0) + (row["removed"] or 0), row["kept"] or 0,
-                     row["removed"] or 0)
+        # Totals over all radars: a few rows, however many radars there are.
+        for row in out.groupBy("status").count().collect():
+            log.info("artist filters: %s %d", row["status"], row["count"])
     return out
 
 
