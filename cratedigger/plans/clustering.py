@@ -47,18 +47,24 @@ CLUSTER_PLACEHOLDER = "{cluster_number}"
 # Fitting.
 
 def distinctive_rows(landed: Landed, features: Sequence[str] = MODEL_FEATURES,
-                     require_features: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(raw rows, scaling statistics, squashed rows) of each radar's good-target tracks."""
+                     require_features: bool = False, radars: DataFrame | None = None
+                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(raw rows, scaling statistics, squashed rows) of each radar's good-target tracks;
+    only the radars listed in ``radars`` (a radar_name column) when given."""
+    rows = feature_rows(landed, "good_targets", features, require_features)
+    if radars is not None:
+        rows = rows.join(radars.select("radar_name").distinct(), "radar_name", "left_semi")
     # Materialized once: the statistics and the scaled rows both read them.
-    rows = cut_lineage(feature_rows(landed, "good_targets", features, require_features))
+    rows = cut_lineage(rows)
     stats = population_stats(rows, ["radar_name"], features)
     scaled = scale_with(rows, stats, ["radar_name"], features)
     return rows, stats, squashed(scaled, features)
 
 
 def fit_distinctive(landed: Landed, features: Sequence[str] = MODEL_FEATURES,
-                    require_features: bool = False) -> tuple[DataFrame, DataFrame, KMeansFit]:
-    rows, stats, points = distinctive_rows(landed, features, require_features)
+                    require_features: bool = False, radars: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame, KMeansFit]:
+    rows, stats, points = distinctive_rows(landed, features, require_features, radars)
     return rows, stats, fit_kmeans(points, ["radar_name"], "track_id", features, DISTINCTIVE_K)
 
 
@@ -87,10 +93,11 @@ class TrainedModels:
 
 
 def train_models(spark: SparkSession, landed: Landed, features: Sequence[str] = MODEL_FEATURES,
-                 store: ModelStore | None = None) -> TrainedModels:
-    """Fit every radar's distinctive clustering on its good-target tracks that have
-    features, and save all the models as one training run."""
-    rows, stats, fit = fit_distinctive(landed, features, require_features=True)
+                 store: ModelStore | None = None, radars: DataFrame | None = None
+                 ) -> TrainedModels:
+    """Fit every radar's (or every listed radar's) distinctive clustering on its
+    good-target tracks that have features, and save the models as one training run."""
+    rows, stats, fit = fit_distinctive(landed, features, require_features=True, radars=radars)
     token = new_run_token()
     models = model_rows(stats, fit, features, token)
     store = store or ModelStore(spark, TRACK_FEATURE_KIND)
