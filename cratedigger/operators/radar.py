@@ -211,9 +211,11 @@ def artist_filters(spark: SparkSession, root: str) -> DataFrame:
                         F.when(F.col("_in") & F.col("_out").isNull(), "kept")
                         .when(F.col("_in"), "removed").otherwise("removed_other").alias("status"))
     if log.isEnabledFor(logging.INFO):
-        # Totals over all radars: a few rows, however many radars there are.
-        for row in out.groupBy("status").count().collect():
-            log.info("artist filters: %s %d", row["status"], row["count"])
+        # Totals over all radars: one row, however many radars there are.
+        t = out.agg(F.count(F.when(F.col("status") == "kept", 1)).alias("kept"),
+                    F.count(F.when(F.col("status") == "removed", 1)).alias("removed")).first()
+        log.info("artist filters: input %d, kept %d, removed %d", t["kept"] + t["removed"],
+                 t["kept"], t["removed"])
     return out
 
 
