@@ -24,6 +24,7 @@ the lower cluster number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,6 +42,9 @@ DEFAULT_MAX_ITER = 300
 DEFAULT_TOL = 1e-9
 # Largest centre table joined by broadcast; larger ones are shuffled on the group key.
 BROADCAST_BYTES = 64 * 1024 * 1024
+# Rows per partition of the checkpointed points and of the centre table.
+POINTS_PER_PARTITION = 1_000_000
+CENTRE_ROWS_PER_PARTITION = 100_000
 
 
 @dataclass
@@ -209,22 +213,29 @@ def fit_kmeans(points: DataFrame, group_cols: Sequence[str], id_col: str,
         *group_cols, F.col(id_col).alias("_id"),
         *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)],
         k_col.cast("int").alias("_kmax")))
+    # Partitions sized by rows: many for a large fit, one for a small one, so an
+    # iteration over a few hundred points is not spread over hundreds of tasks.
+    pts = pts.coalesce(max(1, math.ceil(pts.count() / POINTS_PER_PARTITION)))
     active = cut_lineage(_initial_centres(pts, group_cols, d, k_max, seed, n_init))
+    centre_parts = max(1, math.ceil(active.count() / CENTRE_ROWS_PER_PARTITION))
     # Broadcast the centre table only when its size is known to fit: one row per
     # (group, start) of k_max x (d + 1) numbers.
     row_bytes = 8 * (k_max * (d + 1) + 4) + 64 * len(group_cols)
     use_broadcast = active.count() * row_bytes <= BROADCAST_BYTES
+    active = active.coalesce(centre_parts)
 
     def small(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if use_broadcast else df
 
     finished: list[DataFrame] = []
     for _ in range(max_iter):
-        nxt = cut_lineage(_step(pts, small(active), group_cols, d, k_max, tol))
+        nxt = cut_lineage(_step(pts, small(active), group_cols, d, k_max, tol)
+                          .coalesce(centre_parts))
         status = nxt.agg(F.sum(F.when(~F.col("_done"), 1).otherwise(0)).alias("active"),
                          F.sum(F.when(F.col("_empty") > 0, 1).otherwise(0)).alias("empty")).first()
         if status["empty"]:
-            nxt = cut_lineage(_relocate(pts, nxt, small(active), group_cols, d, k_max))
+            nxt = cut_lineage(_relocate(pts, nxt, small(active), group_cols, d, k_max)
+                              .coalesce(centre_parts))
         finished.append(nxt.filter(F.col("_done")))
         active = nxt.filter(~F.col("_done"))
         if not status["active"] and not status["empty"]:
