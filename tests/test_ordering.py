@@ -21,7 +21,8 @@ def skewed_rows(draw):
     return rows
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, derandomize=True,
+          suppress_health_check=list(HealthCheck))
 @given(rows=skewed_rows())
 def test_positions_and_quantiles_match_pandas(spark, rows):
     pdf = pd.DataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], columns=["g", "v", "id"])
