@@ -294,3 +294,22 @@ def test_feature_spread_approx_rank_error(spark, sf001):
             at_or_below = (vals <= row[name]).sum()
             assert (p - 0.01) * len(vals) <= at_or_below
             assert (vals < row[name]).sum() <= (p + 0.01) * len(vals)
+
+
+def test_fits_on_odd_rows(spark, odd):
+    """The copy with nulls, repeated rows and repeated keys: k-means still reaches a
+    Lloyd fixed point and the neighbour search still equals brute force."""
+    _, _, points = cl.distinctive_rows(Landed(spark, odd))
+    points = points.toPandas()
+    fit = fit_kmeans(spark.createDataFrame(points), ["radar_name"], "track_id",
+                     fe.MODEL_FEATURES, cl.DISTINCTIVE_K)
+    check_kmeans(points, fit.assignments.toPandas(), fit.centres.toPandas(), ["radar_name"],
+                 fe.MODEL_FEATURES)
+    sample = labels.identifier_sample(Landed(spark, odd)).toPandas()
+    train, test = sample[sample["split"] == "train"], sample[sample["split"] == "test"]
+    got = k_nearest(spark.createDataFrame(train), spark.createDataFrame(test), ["radar_name"],
+                    "track_id", fe.IDENTIFIER_FEATURES, 5, 2).toPandas()
+    want = brute_force_knn(train, test, fe.IDENTIFIER_FEATURES, 5, 2)
+    key = ["radar_name", "track_id", "rank"]
+    assert (got.sort_values(key)["neighbour"].tolist()
+            == want.sort_values(key)["neighbour"].tolist())
