@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratedigger.session import cut_lineage
 from cratedigger.sources import current as cur
 from cratedigger.sources.landed import AUDIO_FEATURES, Landed
 
@@ -147,13 +148,15 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """The modelling features z-scored per radar by population mean and deviation."""
-    return standardized(select_features(spark, root), ["radar_name"], MODEL_FEATURES)
+    # Materialized once: the statistics and the scaled rows both read them.
+    rows = cut_lineage(select_features(spark, root))
+    return standardized(rows, ["radar_name"], MODEL_FEATURES)
 
 
 def impute(spark: SparkSession, root: str,
            strategies: Sequence[str] = tuple(IMPUTE_STRATEGIES)) -> DataFrame:
     """The modelling features with nulls filled by each strategy, one row per strategy."""
-    rows = select_features(spark, root)
+    rows = cut_lineage(select_features(spark, root))
     out = None
     for strategy in strategies:
         part = imputed(rows, ["radar_name"], MODEL_FEATURES, strategy).select(
