@@ -120,12 +120,17 @@ FROM d
 """
 
 
-def current_playlists(landed: Landed) -> DataFrame:
+def current_playlists(landed: Landed, only: DataFrame | None = None) -> DataFrame:
     """playlist_id, last_collected, name, snapshot_id, tracks, artists of each playlist's
-    current snapshot; tracks and artists are sorted distinct ids, possibly empty."""
+    current snapshot (or of the playlists listed in ``only``, a playlist_id column);
+    tracks and artists are sorted distinct ids, possibly empty."""
     latest = cur.latest_snapshots(landed).select("playlist_id", "snapshot_id", "collected_at",
                                                  "name")
     ptracks = cur.playlist_tracks(landed)
+    if only is not None:
+        keep = only.select("playlist_id").distinct()
+        latest = latest.join(keep, "playlist_id", "left_semi")
+        ptracks = ptracks.join(keep, "playlist_id", "left_semi")
     credits = cur.current_tracks(landed).select("track_id", F.explode("artists").alias("artist_id"))
     track_sets = ptracks.groupBy("playlist_id").agg(
         F.array_sort(F.collect_list("track_id")).alias("tracks"))
