@@ -313,3 +313,20 @@ def test_fits_on_odd_rows(spark, odd):
     key = ["radar_name", "track_id", "rank"]
     assert (got.sort_values(key)["neighbour"].tolist()
             == want.sort_values(key)["neighbour"].tolist())
+
+
+def test_reports_agree_with_their_assignments(spark, sf001):
+    """Fits are reproducible for a fixed seed, so reports computed by separate jobs
+    agree with the assignments they summarise."""
+    landed = Landed(spark, sf001)
+    assigned = cl.per_feature_assignments(landed).toPandas()
+    spread = cl.feature_spread(spark, sf001).toPandas().set_index(["feature", "cluster"])
+    for (feature, cluster), grp in assigned.groupby(["feature", "cluster"]):
+        row = spread.loc[(feature, cluster)]
+        assert row["n"] == len(grp)
+        assert row["min"] == grp["value"].min() and row["max"] == grp["value"].max()
+        assert row["median"] == pytest.approx(grp["value"].median())
+    clusters = cl.distinctive_clusters(spark, sf001).toPandas()
+    profile = cl.cluster_profile(spark, sf001).toPandas().set_index(["radar_name", "cluster"])
+    sizes = clusters.groupby(["radar_name", "cluster"]).size()
+    assert sizes.sort_index().tolist() == profile["size"].sort_index().tolist()
