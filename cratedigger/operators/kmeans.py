@@ -28,7 +28,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cratedigger.session import cut_lineage
@@ -229,10 +229,14 @@ def fit_kmeans(points: DataFrame, group_cols: Sequence[str], id_col: str,
 
     finished: list[DataFrame] = []
     for _ in range(max_iter):
+        # The convergence counts are observed while the step is checkpointed, so an
+        # iteration needs no separate job to read them.
+        status_of = Observation()
         nxt = cut_lineage(_step(pts, small(active), group_cols, d, k_max, tol)
-                          .coalesce(centre_parts))
-        status = nxt.agg(F.sum(F.when(~F.col("_done"), 1).otherwise(0)).alias("active"),
-                         F.sum(F.when(F.col("_empty") > 0, 1).otherwise(0)).alias("empty")).first()
+                          .coalesce(centre_parts).observe(
+            status_of, F.sum(F.when(~F.col("_done"), 1).otherwise(0)).alias("active"),
+            F.sum(F.when(F.col("_empty") > 0, 1).otherwise(0)).alias("empty")))
+        status = {k: v or 0 for k, v in status_of.get.items()}
         if status["empty"]:
             nxt = cut_lineage(_relocate(pts, nxt, small(active), group_cols, d, k_max)
                               .coalesce(centre_parts))
