@@ -47,9 +47,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.xxhash64(F.left("tight", F.lit(HEAD_CHARS))).alias("head"),
         F.sha2(F.encode("tight", "utf-8"), 256).alias("text_sha256"))
     facts = stored(tight, "text-facts")
-    same_length = facts.groupBy("length").agg(F.count("*").alias("n")).where("n > 1").select("length")
-    same_head = (facts.select("length", "head").join(same_length, "length", "left_semi")
-                 .groupBy("length", "head").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    same_head = facts.groupBy("length", "head").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     groups = (facts.join(same_head, ["length", "head"], "left_semi").groupBy("text_sha256")
               .agg(F.count("*").alias("group_size"),
                    F.min(F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"))
