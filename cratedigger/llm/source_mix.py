@@ -10,7 +10,7 @@ from cratedigger.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
 # Documents of a source are ranked in so many steps first, then exactly inside the step where the sample ends.
-STEPS = 1 << 16
+STEPS = 1 << 12
 
 
 def cycled_weights(sources: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
