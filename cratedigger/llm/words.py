@@ -56,6 +56,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]: bounds[-1]], bounds - bounds[0]
 
 
+def lowered(column: pa.Array) -> pa.Array:
+    """The texts with all letters in lower case, not only A-Z."""
+    return pc.utf8_lower(column)
+
+
 def split_words(column: pa.Array) -> Words:
     """The words of each text of the column."""
     raw, offsets = text_bytes(column)
@@ -119,3 +124,31 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[n
         word = hashes[np.minimum(starts + k, len(hashes) - 1)] if len(hashes) else hashes
         out = np.where(inside, mix(out + word + np.uint64(k + 1)), out)
     return out, bounds
+
+
+class Lookup:
+    """Where each of many 64-bit keys stands in a fixed set of distinct keys, by buckets of their hashes."""
+
+    def __init__(self, keys: np.ndarray):
+        hashes = mix(keys)
+        self.order = np.argsort(hashes)
+        self.hashes = np.append(hashes[self.order], np.uint64(0))
+        self.shift = np.uint64(64 - max(1, len(keys).bit_length()))
+        buckets = (self.hashes[:-1] >> self.shift).astype(np.int64)
+        self.starts = np.searchsorted(buckets, np.arange((1 << 64 - int(self.shift)) + 1)).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The index of each key in the set, or -1."""
+        hashes = mix(keys)
+        buckets = (hashes >> self.shift).astype(np.int64)
+        at, found = self.starts[buckets], np.full(len(keys), -1, dtype=np.int64)
+        hit = (self.hashes[at] == hashes) & (at < len(self.order))
+        found[hit] = self.order[at[hit]]
+        left = np.flatnonzero(~hit)
+        at, end, hashes = at[left] + 1, self.starts[buckets[left] + 1], hashes[left]
+        while len(left := left[inside := at < end]):
+            at, end, hashes = at[inside], end[inside], hashes[inside]
+            hit = self.hashes[at] == hashes
+            found[left[hit]] = self.order[at[hit]]
+            left, at, end, hashes = left[~hit], at[~hit] + 1, end[~hit], hashes[~hit]
+        return found
