@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratedigger.llm.sieve import build_sieve, passing
 from cratedigger.llm.storage import stored
 from cratedigger.llm.words import Words, lowered, mix, split_words, text_slices, word_hashes
 
@@ -19,7 +20,6 @@ SPAN = 9
 # A passage counts from so many words on, or as a whole item if that is shorter, with this share of equal words.
 PASSAGE_WORDS = 13
 EQUAL_SHARE = 0.8
-SIEVE_BITS = 1 << 26
 
 
 def seed_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -42,24 +42,13 @@ def seeds(batches: Iterator[pa.RecordBatch], sieve: np.ndarray | None = None) ->
             words = split_words(lowered(batch.column("text")))
             for at, seed in seed_hashes(words):
                 if sieve is not None:
-                    bit = seed & np.uint64(SIEVE_BITS - 1)
-                    hit = np.flatnonzero(sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                    hit = passing(sieve, seed)
                     at, seed = at[hit], seed[hit]
                 text = np.searchsorted(words.first, at, side="right") - 1
                 yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(seed.view(np.int64)),
                                        pa.array(at - words.first[text])], ["id", "seed", "place"])
 
 
-def seed_sieve(tests: DataFrame) -> np.ndarray:
-    """One bit for each value of a seed's last bits, set if a test seed has it: SIEVE_BITS / 8 bytes at any benchmark size."""
-    low = F.col("seed").bitwiseAND(SIEVE_BITS - 1)
-    cells = tests.groupBy(F.shiftright(low, 3).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1, CAST(seed & 7 AS INT))")).alias("bits")).toArrow()
-    sieve = np.zeros(SIEVE_BITS // 8, dtype=np.uint8)
-    sieve[np.asarray(cells.column("cell"))] = np.asarray(cells.column("bits"))
-    return sieve
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """(doc_id, item_id, doc_word, item_word, words, equal_words): the longest passage of each item in each document that has one.
@@ -77,7 +66,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
         "id IS NOT NULL")
     kind, item_kind = (x.schema["id"].dataType.simpleString() for x in (texts, items))
     tests = stored(items.mapInArrow(seeds, f"id {item_kind}, seed long, place long"), "test-seeds")
-    sieve = docs.sparkSession.sparkContext.broadcast(seed_sieve(tests))
+    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(tests.select(F.col("seed").alias("key"))))
     hits = texts.mapInArrow(lambda batches: seeds(batches, sieve.value), f"id {kind}, seed long, place long")
     common = hits.join(tests.select("seed", F.col("id").alias("item_id"), F.col("place").alias("item_place")), "seed")
     shifts = common.groupBy("id", "item_id").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.llm.components import components
+from cratedigger.llm.sieve import build_sieve, passing
 from cratedigger.llm.storage import stored
 from cratedigger.llm.superminhash import signatures
 from cratedigger.llm.words import mix, shingle_hashes, split_words, text_slices, word_hashes
@@ -46,7 +47,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same_set = ["n_shingles", "high", "low"]
     sets = stored(sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set)
                   .agg(F.min("id").alias("set_id"), F.first("bands").alias("bands")), "sets")
-    links = verified_links(texts, families(sets), percent, kind)
+    links = verified_links(texts, stored(families(sets), "families"), percent, kind)
     # Rows that repeat an id with other words link the sets they belong to.
     named = sketches.where("n_shingles > 0 AND id IS NOT NULL").join(sets.drop("bands"), same_set)
     own = named.where("id <> set_id").groupBy("id").agg(F.min("set_id").alias("b"), F.max("set_id").alias("c"))
@@ -106,6 +107,15 @@ def verified_links(texts: DataFrame, families: DataFrame, percent: int, kind: st
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         return linked(key, table.combine_chunks(), percent)
 
+    # Most texts have no family and need not be shuffled to find that out.
+    sieve = texts.sparkSession.sparkContext.broadcast(build_sieve(families.select(F.xxhash64("set_id").alias("key"))))
+
+    def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = passing(sieve.value, np.asarray(batch.column("key")).view(np.uint64))
+            yield batch.select(["id", "text"]).take(pa.array(rows))
+
+    texts = texts.withColumn("key", F.xxhash64("id")).mapInArrow(with_family, texts.schema)
     return texts.join(pairs, "id").groupBy("family", "left", "right").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
