@@ -26,6 +26,8 @@ FAMILIES = {
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 
 FEATURES = 1 << 11
+# Each byte has a score for every classifier, so texts are taken in small slices.
+SLICE_BYTES = 1 << 20
 # Texts per language that the classifiers are fitted on.
 SAMPLE_TEXTS = 300
 
@@ -154,7 +156,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, text_column):
+            for batch in text_slices(whole, text_column, SLICE_BYTES):
                 found, certain = (identify(batch.column(text_column), model) if model.families
                                   else ([UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)))
                 yield pa.record_batch([*(batch.column(c) for c in names), pa.array(found, pa.string()), pa.array(certain)],
