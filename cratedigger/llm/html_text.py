@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.llm.html_examples import example_page
-from cratedigger.llm.html_nodes import features, parse
+from cratedigger.llm.html_nodes import Node, features, parse
 from cratedigger.llm.storage import stored
 from cratedigger.llm.words import text_slices
 
@@ -100,6 +100,17 @@ def chosen_blocks(parents: list[int], margins: np.ndarray) -> list[bool]:
     return kept
 
 
+def joined(nodes: list[Node], kept: list[bool]) -> str:
+    """The texts of the kept elements in page order, one per line."""
+    return "\n".join(text for _, text in sorted(block for node, keep in zip(nodes, kept, strict=True) if keep for block in node.texts))
+
+
+def parse_text(html: str) -> str:
+    """All text of the page."""
+    nodes = parse(html)
+    return joined(nodes, [True] * len(nodes))
+
+
 def extract_text(pages: DataFrame, model: Boosted, html_column: str = "html") -> DataFrame:
     """``pages`` without its HTML and with the columns text and n_chars, in place of any of these names.
 
@@ -118,8 +129,7 @@ def extract_text(pages: DataFrame, model: Boosted, html_column: str = "html") ->
                 for nodes in parsed:
                     kept = chosen_blocks([n.parent for n in nodes], margins[at: at + len(nodes)])
                     at += len(nodes)
-                    texts.append("\n".join(text for _, text in sorted(
-                        block for node, keep in zip(nodes, kept, strict=True) if keep for block in node.texts)))
+                    texts.append(joined(nodes, kept))
                 yield pa.record_batch([*(batch.column(c) for c in names), pa.array(texts, pa.string()),
                                        pa.array([len(t) for t in texts], pa.int64())], [*names, "text", "n_chars"])
 
