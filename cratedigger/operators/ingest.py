@@ -99,7 +99,8 @@ def ingest_analysis(spark: SparkSession, root: str) -> DataFrame:
         F.col("track.duration").alias("duration"),
         F.when(ok, F.array_max(F.transform("sections", lambda s: s["loudness"])))
         .alias("max_section_loudness"),
-        F.when(ok, F.to_json(F.struct("track", "sections"))).alias("analysis"),
+        F.when(ok, F.to_json(F.struct("track", "sections"),
+                             {"ignoreNullFields": "false"})).alias("analysis"),
     )
 
 

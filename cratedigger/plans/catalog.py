@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.operators.playlists import current_playlists
@@ -46,15 +46,18 @@ def input_fingerprint(spark: SparkSession, landed: Landed, names: list[str]) ->
     return digest.hexdigest()
 
 
+def has_track_ids() -> Column:
+    """Whether a track payload row names both its track and its album."""
+    return (F.coalesce(F.length("track_id"), F.lit(0)) > 0) & (F.coalesce(F.length("album_id"), F.lit(0)) > 0)
+
+
 def valid_track_rows(payloads: DataFrame) -> DataFrame:
-    ok = F.col("track_id").isNotNull() & (F.length("track_id") > 0) & \
-        F.col("album_id").isNotNull() & (F.length("album_id") > 0)
-    return payloads.filter(ok)
+    return payloads.filter(has_track_ids())
 
 
 def track_quarantine(payloads: DataFrame) -> DataFrame:
     """Track payload rows rejected by validation: null or empty track or album id."""
-    return payloads.join(valid_track_rows(payloads), payloads.columns, "left_anti")
+    return payloads.filter(~has_track_ids())
 
 
 def catalog_tracks(landed: Landed) -> DataFrame:

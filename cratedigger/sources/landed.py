@@ -47,6 +47,8 @@ SCHEMAS = {
                    "radar_albums array<string>, eligible_tracks array<string>, "
                    "radar_tracks array<string>, removed_tracks array<string>, "
                    "radar_tracks_uid array<string>",
+    "models": "model_name string, features array<string>, means array<double>, deviations array<double>, "
+              "threshold double, centres array<array<double>>, registered_at timestamp",
 }
 
 # The twelve audio features of a feature payload, in payload order.
@@ -78,6 +80,10 @@ class Landed:
             self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Let ``rows`` stand for the landed table from now on."""
+        self._cache[name] = rows
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
