@@ -101,8 +101,8 @@ def chosen_blocks(parents: list[int], margins: np.ndarray) -> list[bool]:
 
 
 def joined(nodes: list[Node], kept: list[bool]) -> str:
-    """The texts of the kept elements in page order, one per line."""
-    return "\n".join(text for _, text in sorted(block for node, keep in zip(nodes, kept, strict=True) if keep for block in node.texts))
+    """The texts of the kept elements in page order, with an empty line between them."""
+    return "\n\n".join(text for _, text in sorted(block for node, keep in zip(nodes, kept, strict=True) if keep for block in node.texts))
 
 
 def parse_text(html: str) -> str:
@@ -114,7 +114,7 @@ def parse_text(html: str) -> str:
 def extract_text(pages: DataFrame, model: Boosted, html_column: str = "html") -> DataFrame:
     """``pages`` without its HTML and with the columns text and n_chars, in place of any of these names.
 
-    The text is that of all kept blocks in page order, one per line, with character references
+    The text is that of all kept blocks in page order, an empty line between them, with character references
     decoded and white space made single. A null or empty page, and one without main text, gives an
     empty text. Pages are read whole, however long.
     """

@@ -28,7 +28,7 @@ def test_main_text(spark):
               <section id="comments"><div class="comment"><p>I like this article very much.</p></div></section><script>"<p>no</p>"</script>"""
     rows = [(i, "".join(parts)) for i, parts in enumerate(pages)] + [(100, page), (101, None), (102, ""), (103, "<p")]
     found = {r.page_id: r for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string"), model).collect()}
-    assert found[100].text == "A & B\nOne two three.\nFour, five and six." and found[100].n_chars == len(found[100].text)
+    assert found[100].text == "A & B\n\nOne two three.\n\nFour, five and six." and found[100].n_chars == len(found[100].text)
     assert found[101].text == found[102].text == ""
     right = sum(found[i].text.split() == html_text.parse_text(main).split() for i, (_, main, _) in enumerate(pages))
     assert right >= 38
