@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from cratedigger.sources import current as cur
 from cratedigger.sources.landed import AUDIO_FEATURES, Landed
+from cratedigger.sources.store import open_store
 
 
-def ingest_artists(spark: SparkSession, root: str) -> DataFrame:
+def ingest_artists(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Current artist records: five fields, follower count flattened, fetch date.
 
-    Rows with a popularity outside 0-100 are quarantined (see
-    :func:`artist_quarantine`) and never become current.
+    Rows without a popularity from 0 to 100 never become current; they are written to
+    the table artist_quarantine of the warehouse.
     """
     landed = Landed(spark, root)
+    open_store(spark, warehouse, "artists").write("artist_quarantine", artist_quarantine(landed))
     valid = landed.artist_payloads.filter(F.col("popularity").between(0, 100))
     raw = valid.select("artist_id", "name", "genres", "popularity",
                        F.col("followers.total").alias("total_followers"), "fetched_at")
@@ -24,9 +26,8 @@ def ingest_artists(spark: SparkSession, root: str) -> DataFrame:
                          F.to_date("fetched_at").alias("last_updated"))
 
 
-def artist_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Artist payloads rejected by ingestion (popularity outside 0-100)."""
-    landed = Landed(spark, root)
+def artist_quarantine(landed: Landed) -> DataFrame:
+    """Artist payloads rejected by ingestion (popularity missing or outside 0-100)."""
     return landed.artist_payloads.filter(~F.coalesce(F.col("popularity").between(0, 100),
                                                      F.lit(False)))
 

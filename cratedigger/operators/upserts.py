@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cratedigger.sources import current as cur
 from cratedigger.sources.landed import AUDIO_FEATURES, Landed
+from cratedigger.sources.store import TableStore, open_store
 
 
 def latest_supplied(value: Column | str, order: Column) -> Column:
@@ -34,17 +35,17 @@ def merge_artist_rows(rows: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("fetched_at"))
 
 
-def upsert_artists(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
-    """The artists table after applying every artist payload in fetch order."""
-    landed = Landed(spark, root)
+def upsert_artists(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The artists table after applying every artist payload in fetch order, written as a
+    new version of the warehouse's table artists."""
+    landed, store = Landed(spark, root), open_store(spark, warehouse, "artists")
     rows = landed.artist_payloads.select(
         "artist_id", "name", "genres", "popularity",
         F.col("followers.total").alias("total_followers"), "fetched_at")
-    if existing is not None:
-        rows = rows.unionByName(existing.select(
-            "artist_id", "name", "genres", "popularity", "total_followers", "fetched_at"))
-    merged = merge_artist_rows(rows)
-    return merged.select("artist_id", "name", "genres", "popularity", "total_followers",
+    if store.exists("artists"):
+        rows = rows.unionByName(store.read("artists"))
+    store.write("artists", merge_artist_rows(rows))
+    return store.read("artists").select("artist_id", "name", "genres", "popularity", "total_followers",
                          F.to_date("fetched_at").alias("last_updated"))
 
 
@@ -103,12 +104,18 @@ def album_track_lists(albums: DataFrame, tracks: DataFrame) -> DataFrame:
                       F.when(F.col("_t").isNotNull(), F.size("_t")).cast("int").alias("n_tracks"))
 
 
-def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """Album track lists after upserting the track payloads (album side)."""
-    landed = Landed(spark, root)
-    return album_track_lists(landed.album_payloads.select("album_id"),
-                             cur.current_tracks(landed).select("track_id", "album_id",
-                                                               "track_number"))
+def upsert_tracks(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert the track payloads into the warehouse's table tracks, write each album's track
+    ids to album_tracks and return the latter."""
+    landed, store = Landed(spark, root), open_store(spark, warehouse, "tracks")
+    tracks = cur.current_tracks(landed)
+    if store.exists("tracks"):
+        tracks = cur.latest_row(tracks.unionByName(store.read("tracks")), ["track_id"], ["fetched_at"])
+    store.write("tracks", tracks)
+    store.write("album_tracks", album_track_lists(
+        landed.album_payloads.select("album_id"),
+        store.read("tracks").select("track_id", "album_id", "track_number")))
+    return store.read("album_tracks")
 
 
 UPSERT_TRACKS_SQL = """
@@ -212,13 +219,21 @@ def link_albums(artists: DataFrame, albums: DataFrame) -> tuple[DataFrame, DataF
     return merged, flagged
 
 
-def link_artist_albums(spark: SparkSession, root: str) -> DataFrame:
-    """Artist album sets built from the current albums, starting from none linked."""
-    albums = cur.current_albums(Landed(spark, root)).select(
-        "album_id", "artists", F.lit(None).cast("boolean").alias("added_to_artists"))
-    empty = albums.sparkSession.createDataFrame([], "artist_id string, albums array<string>")
-    artists, _ = link_albums(empty, albums)
-    return artists.select("artist_id", "albums")
+def link_artist_albums(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Fold the current albums that are not linked yet into the warehouse's table
+    artist_albums, then flag them in album_links."""
+    store = open_store(spark, warehouse, "links")
+    albums = cur.current_albums(Landed(spark, root)).select("album_id", "artists")
+    if store.exists("album_links"):
+        albums = albums.join(store.read("album_links"), "album_id", "left")
+        artists = store.read("artist_albums")
+    else:
+        albums = albums.withColumn("added_to_artists", F.lit(False))
+        artists = spark.createDataFrame([], "artist_id string, albums array<string>")
+    artists, linked = link_albums(artists, albums)
+    store.write("artist_albums", artists.select("artist_id", "albums"))
+    store.write("album_links", linked.select("album_id", "added_to_artists"))
+    return store.read("artist_albums")
 
 
 LINK_ARTIST_ALBUMS_SQL = """
@@ -281,13 +296,17 @@ def delivery_contents(deliveries: DataFrame) -> DataFrame:
         "playlist_id", F.col("position").cast("int"), "track_id")
 
 
-def deliver_playlists(spark: SparkSession, root: str) -> DataFrame:
-    """Delivery playlist contents for each radar's latest run."""
-    landed = Landed(spark, root)
+def deliver_playlists(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Deliver the tracks of each radar's latest run to its delivery playlist and return the
+    contents of these playlists."""
+    landed, store = Landed(spark, root), open_store(spark, warehouse, "deliveries")
     runs = cur.latest_runs(landed).select("radar_name", F.col("radar_tracks").alias("tracks"))
     targets = landed.radar_configs.select("radar_name",
                                           F.col("delivery_playlist").alias("playlist_id"))
-    return delivery_contents(targets.join(runs, "radar_name"))
+    deliveries = targets.join(runs, "radar_name")
+    playlists = deliveries.select("playlist_id").distinct()
+    write_deliveries(store, playlists, delivery_contents(deliveries), landed.playlist_headers)
+    return store.read("playlist_contents").join(playlists, "playlist_id", "left_semi")
 
 
 DELIVER_PLAYLISTS_SQL = """
@@ -301,18 +320,20 @@ SELECT playlist_id, CAST(row_number() OVER (PARTITION BY playlist_id ORDER BY i)
 """
 
 
-def write_deliveries(store, contents: DataFrame, known: DataFrame) -> DataFrame:
-    """Replace delivered playlists' contents and create missing playlist records.
+def write_deliveries(store: TableStore, playlists: DataFrame, contents: DataFrame,
+                     known: DataFrame) -> None:
+    """Let ``playlists`` (playlist_id) hold exactly ``contents`` (playlist_id, position, track_id).
 
-    ``contents`` (playlist_id, position, track_id) is written partitioned by
-    playlist with dynamic overwrite, so each delivered playlist is replaced whole
-    and others are untouched.  Returns the playlist ids that were created.
+    All of them change at once, with the next version of the table playlist_contents; a
+    playlist without contents is emptied and playlists not named stay as they are.  Those
+    missing from ``known`` are created: they are added to the table created_playlists.
     """
-    created = contents.select("playlist_id").distinct().join(
-        known.select("playlist_id"), "playlist_id", "left_anti")
-    path = f"{store.root}/playlist_contents"
-    (contents.repartitionByRange("playlist_id", "position").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("playlist_id").parquet(path))
-    if not created.isEmpty():
-        store.write("created_playlists", created)
-    return created
+    contents = contents.select("playlist_id", F.col("position").cast("int"), "track_id")
+    if store.exists("playlist_contents"):
+        contents = contents.unionByName(
+            store.read("playlist_contents").join(playlists, "playlist_id", "left_anti"))
+    store.write("playlist_contents", contents.repartitionByRange("playlist_id", "position"))
+    created = playlists.select("playlist_id").join(known, "playlist_id", "left_anti")
+    if store.exists("created_playlists"):
+        created = created.unionByName(store.read("created_playlists"))
+    store.write("created_playlists", created.distinct())

@@ -281,9 +281,9 @@ def cluster_playlists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deliver_cluster_playlists(spark: SparkSession, landed: Landed, placed: DataFrame,
-                              warehouse: str) -> DataFrame:
+                              warehouse: str) -> None:
     """Write each cluster playlist's contents in position order, creating playlists that
-    the radar's owner does not have yet under that name.  Returns the created ones."""
+    the radar's owner does not have yet under that name."""
     users = landed.radar_configs.select("radar_name", "user_id")
     known = cur.latest_snapshots(landed).select(
         "playlist_id", F.col("name").alias("playlist_name"), F.col("owner_id").alias("user_id"))
@@ -295,8 +295,8 @@ def deliver_cluster_playlists(spark: SparkSession, landed: Landed, placed: DataF
     contents = placed.join(targets.select("radar_name", "playlist_name", "playlist_id"),
                            ["radar_name", "playlist_name"]).select(
         "playlist_id", "position", "track_id")
-    return write_deliveries(TableStore(spark, warehouse), contents,
-                            known.select("playlist_id"))
+    write_deliveries(TableStore(spark, warehouse), contents.select("playlist_id").distinct(),
+                     contents, known)
 
 
 def cluster_delivery(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

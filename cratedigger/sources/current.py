@@ -1,7 +1,7 @@
 """Current-state views over the landed payloads.
 
 A payload table holds every fetch of an entity.  The current row of a key is the
-one with the latest fetch time, picked with ``max_by``/``min_by`` over a struct
+one with the latest fetch time, picked with ``max_by``/``min_by``,
 so the choice is a partial (map-side) aggregation: a key fetched a million
 times is reduced inside each input partition before anything is shuffled.
 """
@@ -31,17 +31,15 @@ def latest_row(df: DataFrame, keys: Sequence[str], desc: Sequence[str],
                asc: Sequence[str] = ()) -> DataFrame:
     """One row per key: greatest ``desc`` columns first, then smallest ``asc``.
 
-    Rows tied on every ordering column must be copies of each other.
+    Rows tied on every ordering column must be copies of each other.  Each column is an
+    aggregate of its own, so those that a query does not use are neither kept nor read.
     """
-    keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    value = F.struct(*rest)
     if asc:
-        order = F.struct(*[_descending(df, c) for c in desc], *[F.col(c) for c in asc])
-        pick = F.min_by(value, order)
+        pick, order = F.min_by, F.struct(*[_descending(df, c) for c in desc], *asc)
     else:
-        pick = F.max_by(value, F.struct(*[F.col(c) for c in desc]))
-    return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*")
+        pick, order = F.max_by, F.struct(*desc)
+    return df.groupBy(*keys).agg(*[pick(c, order).alias(c) for c in rest])
 
 
 def credit_ids(column: str = "artists") -> Column:
@@ -49,33 +47,21 @@ def credit_ids(column: str = "artists") -> Column:
     return F.transform(F.col(column), lambda a: a["id"])
 
 
-def _narrow(raw: DataFrame, keep: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
-    """Only the key/order columns ``keep`` and the wanted ``columns``, so the latest-row
-    struct, and with it the scan, carries nothing else."""
-    if columns is None:
-        return raw
-    return raw.select(*keep, *[c for c in columns if c not in keep])
-
-
-def current_tracks(landed: Landed, columns: Sequence[str] | None = None) -> DataFrame:
+def current_tracks(landed: Landed) -> DataFrame:
     """track_id, album_id, name, artists (ids in credit order), duration_ms, explicit,
-    disc_number, track_number, fetched_at: the latest fetch of each track.  With
-    ``columns``, only those columns (plus track_id and fetched_at)."""
+    disc_number, track_number, fetched_at: the latest fetch of each track."""
     raw = landed.track_payloads.select(
         "track_id", "album_id", "name", credit_ids().alias("artists"), "duration_ms",
         "explicit", "disc_number", "track_number", "fetched_at")
-    return latest_row(_narrow(raw, ["track_id", "fetched_at"], columns), ["track_id"],
-                      ["fetched_at"])
+    return latest_row(raw, ["track_id"], ["fetched_at"])
 
 
-def current_albums(landed: Landed, columns: Sequence[str] | None = None) -> DataFrame:
-    """The latest fetch of each album; ties go to the smallest fetched_for_artist.  With
-    ``columns``, only those columns (plus the key and ordering columns)."""
+def current_albums(landed: Landed) -> DataFrame:
+    """The latest fetch of each album; ties go to the smallest fetched_for_artist."""
     raw = landed.album_payloads.select(
         "album_id", "fetched_for_artist", "name", "album_type", "album_group", "release_date",
         "release_date_precision", credit_ids().alias("artists"), "total_tracks", "fetched_at")
-    return latest_row(_narrow(raw, ["album_id", "fetched_for_artist", "fetched_at"], columns),
-                      ["album_id"], ["fetched_at"], ["fetched_for_artist"])
+    return latest_row(raw, ["album_id"], ["fetched_at"], ["fetched_for_artist"])
 
 
 def current_artists(landed: Landed) -> DataFrame:
@@ -94,13 +80,11 @@ def feature_ok() -> Column:
     return cond
 
 
-def current_features(landed: Landed, columns: Sequence[str] | None = None) -> DataFrame:
-    """track_id plus the twelve features of its latest non-failed fetch, and fetched_at.
-    With ``columns``, only those features."""
+def current_features(landed: Landed) -> DataFrame:
+    """track_id plus the twelve features of its latest non-failed fetch, and fetched_at."""
     raw = landed.feature_payloads.filter(feature_ok()).select("track_id", *AUDIO_FEATURES,
                                                                "fetched_at")
-    return latest_row(_narrow(raw, ["track_id", "fetched_at"], columns), ["track_id"],
-                      ["fetched_at"])
+    return latest_row(raw, ["track_id"], ["fetched_at"])
 
 
 def current_analysis(landed: Landed) -> DataFrame:

@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratedigger.session import scratch_path
+
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -66,3 +68,8 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name, version))
         return version
+
+
+def open_store(spark: SparkSession, warehouse: str | None, label: str) -> TableStore:
+    """The store at ``warehouse``, or a new one in the scratch folder for a single run."""
+    return TableStore(spark, warehouse or scratch_path(spark, label))

@@ -215,6 +215,19 @@ def test_knn_with_fewer_training_rows_than_k(spark):
     assert scores.loc["b", "score"] == pytest.approx(0.5) and scores.loc["b", "predicted"] == 0
 
 
+def test_knn_in_dense_and_sparse_groups(spark):
+    # Made-up rows: one group a billion times as wide as the other, and one far outlier.
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"radar_name": np.repeat(["dense", "sparse"], 60), "track_id": [f"t{i:03}" for i in range(120)],
+                         "x": rng.random(120) * np.repeat([1e-3, 1e6], 60), "target": np.arange(120) % 2})
+    rows.loc[0, "x"] = 1e6
+    train, test = rows[rows.index % 3 > 0], rows[rows.index % 3 == 0]
+    key = ["radar_name", "track_id", "rank"]
+    got = k_nearest(spark.createDataFrame(train), spark.createDataFrame(test), ["radar_name"], "track_id", ["x"], 3, 2)
+    want = brute_force_knn(train, test, ["x"], 3, 2).sort_values(key)
+    assert list(got.toPandas().sort_values(key)["neighbour"]) == list(want["neighbour"])
+
+
 def test_tree_invariants(spark, sample):
     train = spark.createDataFrame(sample[sample["split"] == "train"]).withColumn(
         "_w", idf.class_weight())
