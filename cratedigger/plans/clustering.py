@@ -12,13 +12,14 @@ scored together, keyed by radar_name.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratedigger.operators.features import (MODEL_FEATURES, SQUASH_THRESHOLD, feature_rows,
+from cratedigger.operators.features import (IDENTIFIER_FEATURES, MODEL_FEATURES, SQUASH_THRESHOLD, feature_rows,
                                             imputed, population_stats, scale_with, squashed,
                                             with_track_features)
 from cratedigger.operators.kmeans import KMeansFit, assign_to_centres, fit_kmeans
@@ -28,13 +29,16 @@ from cratedigger.session import cut_lineage, scratch_path
 from cratedigger.sources import current as cur
 from cratedigger.sources.landed import AUDIO_FEATURES, Landed
 from cratedigger.sources.models import ModelStore, new_run_token
-from cratedigger.sources.store import TableStore
+from cratedigger.sources.store import TableStore, open_store
+
+log = logging.getLogger(__name__)
 
 # Clusters of the distinctive clustering and of the cross-playlist clustering.
 DISTINCTIVE_K = 8
 CROSS_PLAYLIST_K = 6
 # Groups of the one-feature clusterings.
 PER_FEATURE_K = 4
+PER_FEATURE_SEED = 43
 # Cluster counts tried by the elbow sweep.
 ELBOW_KS = list(range(1, 10))
 # Tracks listed per cluster as exemplars.
@@ -42,6 +46,8 @@ EXEMPLARS = 5
 # Model kind in the model store, and the placeholder a playlist name format holds.
 TRACK_FEATURE_KIND = "track_feature"
 CLUSTER_PLACEHOLDER = "{cluster_number}"
+# What scoring tracks with a stored model needs.
+MODEL_COLUMNS = ["model_name", "features", "threshold", "means", "sds", "centres"]
 
 
 # Fitting.
@@ -136,6 +142,32 @@ def score_with(rows: DataFrame, models: DataFrame, features: Sequence[str] = MOD
         "radar_name", "model_name", "track_id", "cluster", "distance")
 
 
+def score_stored(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """radar_name, model_name, track_id, cluster, distance of ``rows`` (radar_name, track_id and
+    all features) under models of any features and number of clusters.
+
+    ``models`` has a radar_name and MODEL_COLUMNS.  Missing values and features that did not
+    vary count as the mean; ties go to the lower cluster.
+    """
+    values = F.create_map(*[x for f in IDENTIFIER_FEATURES for x in (F.lit(f), F.col(f))])
+
+    def scaled(feature: Column, i: Column) -> Column:
+        z = (F.col("_values")[feature] - F.get("means", i)) / F.nullif(F.get("sds", i), F.lit(0.0))
+        return F.when(F.abs(z) >= F.col("threshold"), z).otherwise(0.0)
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("_point", centre, lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+
+    scored = (rows.select("radar_name", "track_id", values.alias("_values"))
+              .join(models.select("radar_name", *MODEL_COLUMNS), "radar_name")
+              .withColumn("_point", F.transform("features", scaled))
+              .withColumn("_distances", F.transform("centres", distance))
+              .withColumn("distance", F.array_min("_distances")))
+    return scored.select("radar_name", "model_name", "track_id", (
+        F.array_position("_distances", F.col("distance")) - 1).cast("int").alias("cluster"), "distance")
+
+
 def run_deliveries(landed: Landed) -> DataFrame:
     """(radar_name, track_id) of the tracks each radar's latest run delivered."""
     return cur.latest_runs(landed).select(
@@ -217,37 +249,44 @@ def cross_playlist_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_feature_assignments(landed: Landed) -> DataFrame:
-    """radar_name, track_id, feature, value, cluster, centre: one-dimensional k-means
-    (k = 4) of each modelling feature over each radar's good-target tracks with
-    features (missing values by the radar's mean); cluster 0 has the lowest centre."""
-    rows = imputed(feature_rows(landed, "good_targets", MODEL_FEATURES, require_features=True),
-                   ["radar_name"], MODEL_FEATURES, "mean")
-    long = rows.select("radar_name", "track_id", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in MODEL_FEATURES]))
-        .alias("_p")).select("radar_name", "track_id", "_p.*").filter(F.col("value").isNotNull())
-    fit = fit_kmeans(long, ["radar_name", "feature"], "track_id", ["value"], PER_FEATURE_K)
+    """radar_name, track_id, feature, value, raw, cluster, centre: one-dimensional k-means
+    (k = 4) of each feature over each radar's good-target tracks with features; cluster 0
+    has the lowest centre.  ``value`` is what was clustered: ``raw``, or the radar's most
+    frequent value where that is null.  A feature without any value has no rows."""
+    def long(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("radar_name", "track_id", F.explode(F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.col(f).alias(name)) for f in IDENTIFIER_FEATURES]))
+            .alias("_p")).select("radar_name", "track_id", "_p.*")
+
+    rows = long(cut_lineage(feature_rows(landed, "good_targets", IDENTIFIER_FEATURES, require_features=True)), "raw")
+    counts = rows.filter(F.col("raw").isNotNull()).groupBy("radar_name", "feature", "raw").count()
+    fills = counts.groupBy("radar_name", "feature").agg(
+        F.max_by("raw", F.struct("count", -F.col("raw"))).alias("fill"))
+    points = cut_lineage(rows.join(fills, ["radar_name", "feature"]).withColumn(
+        "value", F.coalesce("raw", "fill")).drop("fill"))
+    fit = fit_kmeans(points, ["radar_name", "feature"], "track_id", ["value"], PER_FEATURE_K, seed=PER_FEATURE_SEED)
     order = Window.partitionBy("radar_name", "feature").orderBy(F.col("centre")[0], "cluster")
     renumber = fit.centres.select("radar_name", "feature", "cluster",
                                   F.col("centre")[0].alias("centre"),
                                   (F.row_number().over(order) - 1).cast("int").alias("_new"))
-    return (fit.assignments.join(long, ["radar_name", "feature", "track_id"])
+    return (fit.assignments.join(points, ["radar_name", "feature", "track_id"])
             .join(renumber, ["radar_name", "feature", "cluster"])
-            .select("radar_name", "track_id", "feature", "value",
+            .select("radar_name", "track_id", "feature", "value", "raw",
                     F.col("_new").alias("cluster"), "centre"))
 
 
 def per_feature_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Each modelling feature clustered on its own into four groups per radar."""
+    """Each audio feature and the duration clustered on its own into four groups per radar."""
     return per_feature_assignments(Landed(spark, root)).select(
         "radar_name", "track_id", "feature", "cluster", "centre")
 
 
 def feature_spread(spark: SparkSession, root: str) -> DataFrame:
-    """Exact box statistics of each feature per one-feature cluster."""
-    assigned = per_feature_assignments(Landed(spark, root)).checkpoint(eager=True)
-    box = exact_quantiles(assigned, ["feature", "cluster"], "value",
-                          {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return box.select("feature", "cluster", "n", "min", "q1", "median", "q3", "max")
+    """Exact box statistics of the known values in each radar's one-feature clusters."""
+    assigned = cut_lineage(per_feature_assignments(Landed(spark, root)))
+    keys = ["radar_name", "feature", "cluster"]
+    box = exact_quantiles(assigned, keys, "raw", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return box.select(*keys, "n", "min", "q1", "median", "q3", "max")
 
 
 def train_radar_model(spark: SparkSession, root: str,
@@ -312,6 +351,52 @@ def cluster_delivery(spark: SparkSession, root: str, warehouse: str | None = Non
     return placed
 
 
+def stored_model_delivery(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Score the tracks of each radar's latest run with the landed model that the radar names, and
+    write one playlist per cluster, nearest tracks first.
+
+    Nothing is fitted.  Tracks without features are placed too, as average ones.  Radars whose model is
+    missing get no playlist and are listed in the warehouse's table missing_models.
+    """
+    landed, store = Landed(spark, root), open_store(spark, warehouse, "stored-models")
+    named = landed.radar_configs.filter(F.col("model_name").isNotNull()).select("radar_name", "model_name")
+    store.write("missing_models", named.join(landed.models, "model_name", "left_anti"))
+    missing = store.read("missing_models").count()
+    if missing:
+        log.warning("%d radars name a model that is missing; see missing_models in %s", missing, store.root)
+    models = named.join(landed.models.withColumnRenamed("deviations", "sds"), "model_name")
+    tracks = run_deliveries(landed).join(landed.track_payloads.select("track_id"), "track_id", "left_semi").select(
+        "radar_name", "track_id").join(models.select("radar_name"), "radar_name", "left_semi")
+    scored = score_stored(with_track_features(tracks, landed, IDENTIFIER_FEATURES), models)
+    placed = cut_lineage(ordered_playlists(scored, landed.radar_configs).join(named, "radar_name"))
+    deliver_cluster_playlists(spark, landed, placed, store.root)
+    return placed.select("radar_name", "model_name", "playlist_name", "position", "track_id", "cluster", "distance")
+
+
+STORED_MODEL_DELIVERY_SQL = """
+WITH lrun AS (SELECT * FROM run_history QUALIFY row_number() OVER (PARTITION BY radar_name ORDER BY run_date DESC, run_id DESC) = 1),
+tcur AS (SELECT track_id, duration_ms FROM track_payloads QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY fetched_at DESC) = 1),
+fcur AS (SELECT * FROM feature_payloads WHERE coalesce(danceability, energy, key, loudness, mode, speechiness, acousticness,
+    instrumentalness, liveness, valence, tempo, time_signature) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY fetched_at DESC) = 1),
+m AS (SELECT c.radar_name, c.playlist_name_format, m.* FROM radar_configs c JOIN models m USING (model_name)),
+t AS (SELECT DISTINCT radar_name, track_id FROM (SELECT radar_name, unnest(radar_tracks) AS track_id FROM lrun) JOIN tcur USING (track_id)),
+v AS (SELECT t.radar_name, t.track_id, i, CASE m.features[i] WHEN 'valence' THEN f.valence WHEN 'danceability' THEN f.danceability
+    WHEN 'acousticness' THEN f.acousticness WHEN 'energy' THEN f.energy WHEN 'tempo' THEN f.tempo WHEN 'loudness' THEN f.loudness
+    WHEN 'instrumentalness' THEN f.instrumentalness WHEN 'duration_ms' THEN tcur.duration_ms END AS x, m.means[i] AS mean,
+    m.deviations[i] AS sd, m.threshold
+  FROM t JOIN m USING (radar_name) JOIN tcur USING (track_id) LEFT JOIN fcur f USING (track_id), range(1, 20) r(i) WHERE i <= len(m.features)),
+z AS (SELECT radar_name, track_id, i, CASE WHEN x IS NULL OR sd = 0 OR abs((x - mean) / sd) < threshold THEN 0 ELSE (x - mean) / sd END AS z FROM v),
+d AS (SELECT z.radar_name, z.track_id, c - 1 AS cluster, sqrt(sum((z.z - m.centres[c][i]) ** 2)) AS distance
+  FROM z JOIN m USING (radar_name), range(1, 100) r(c) WHERE c <= len(m.centres) GROUP BY ALL),
+b AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY radar_name, track_id ORDER BY distance, cluster) = 1)
+SELECT b.radar_name, m.model_name, replace(m.playlist_name_format, '{cluster_number}', CAST(cluster AS VARCHAR)) AS playlist_name,
+  CAST(row_number() OVER (PARTITION BY b.radar_name, playlist_name ORDER BY distance, track_id) - 1 AS INTEGER) AS position,
+  track_id, CAST(cluster AS INTEGER) AS cluster, distance
+FROM b JOIN m USING (radar_name)
+"""
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save each radar's fitted clustering, load it back by name and score the training
     rows again; same_as_fitted says the loaded model agrees with the fitted one."""

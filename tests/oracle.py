@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["artist_payloads", "album_payloads", "track_payloads", "feature_payloads",
           "analysis_payloads", "playlist_headers", "playlist_items", "radar_configs",
-          "blacklist_entries", "run_history",
+          "blacklist_entries", "run_history", "models",
           "documents", "pages"]
 
 

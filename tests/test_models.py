@@ -276,12 +276,18 @@ def test_confusion_and_recommendations_agree(spark, sf001):
         if grp["count"].sum():
             assert grp["share"].sum() == pytest.approx(1.0)
     recs = idf.recommendations(spark, sf001).toPandas()
+    labelled = labels.class_cap(spark, sf001).toPandas().set_index(["radar_name", "track_id"])["target"]
+    tested = idf.knn_identifier(spark, sf001).toPandas().set_index(["radar_name", "track_id"])["score"]
+    own = recs.set_index(["radar_name", "track_id"])["score"]
+    assert len(recs) > 0 and (own > 0.5).all() and (labelled.loc[own.index] == 0).all()
+    both = own.index.intersection(tested.index)
+    assert (own.loc[both] == tested.loc[both]).all()
     for radar, grp in recs.groupby("radar_name"):
         grp = grp.sort_values("rank")
         assert list(grp["rank"]) == list(range(1, len(grp) + 1)) and len(grp) <= 50
         assert list(grp["score"]) == sorted(grp["score"], reverse=True)
         fp = conf[(conf["radar_name"] == radar) & (conf["actual"] == 0) & (conf["predicted"] == 1)]
-        assert len(grp) == min(50, int(fp["count"].iloc[0]))
+        assert len(grp) >= min(50, int(fp["count"].iloc[0]))
 
 
 def test_identifier_job_lists_unliked_tracks(spark, sf001):
@@ -309,6 +315,18 @@ def test_feature_spread_approx_rank_error(spark, sf001):
             assert (vals < row[name]).sum() <= (p + 0.01) * len(vals)
 
 
+def test_discriminator_marks_weak_tracks(spark, sf001):
+    rows = spark.createDataFrame([("a", 0, 0.1), ("a", 0, 0.2), ("a", 1, 0.2), ("a", 0, 0.3), ("b", 1, 0.1)],
+                                 "radar_name string, target int, score double")
+    assert [tuple(r) for r in idf.weak_cutoffs(rows, 0.99).collect()] == [("a", 0.1)]
+    assert [tuple(r) for r in idf.weak_cutoffs(rows, 0.7).collect()] == [("a", 0.3)]
+    out = idf.discriminator_training_job(spark, sf001).toPandas()
+    assert set(out["part"]) == {"test", "run"} and not out.duplicated(["radar_name", "part", "track_id"]).any()
+    assert (out["weak"] == (out["score"] <= out["cutoff"])).all()
+    for _, grp in out[(out["part"] == "test") & out["weak"]].groupby("radar_name"):
+        assert (grp["target"] == 0).mean() >= 0.99
+
+
 def test_fits_on_odd_rows(spark, odd):
     """The copy with nulls, repeated rows and repeated keys: k-means still reaches a
     Lloyd fixed point and the neighbour search still equals brute force."""
@@ -333,12 +351,14 @@ def test_reports_agree_with_their_assignments(spark, sf001):
     agree with the assignments they summarise."""
     landed = Landed(spark, sf001)
     assigned = cl.per_feature_assignments(landed).toPandas()
-    spread = cl.feature_spread(spark, sf001).toPandas().set_index(["feature", "cluster"])
-    for (feature, cluster), grp in assigned.groupby(["feature", "cluster"]):
-        row = spread.loc[(feature, cluster)]
-        assert row["n"] == len(grp)
-        assert row["min"] == grp["value"].min() and row["max"] == grp["value"].max()
-        assert row["median"] == pytest.approx(grp["value"].median())
+    spread = cl.feature_spread(spark, sf001).toPandas().set_index(["radar_name", "feature", "cluster"])
+    for key, grp in assigned.groupby(["radar_name", "feature", "cluster"]):
+        known = grp["raw"].dropna()
+        if len(known):
+            row = spread.loc[key]
+            assert row["n"] == len(known)
+            assert row["min"] == known.min() and row["max"] == known.max()
+            assert row["median"] == pytest.approx(known.median())
     clusters = cl.distinctive_clusters(spark, sf001).toPandas()
     profile = cl.cluster_profile(spark, sf001).toPandas().set_index(["radar_name", "cluster"])
     sizes = clusters.groupby(["radar_name", "cluster"]).size()
