@@ -9,7 +9,7 @@ from cratedigger.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
-# Documents of a source are ranked in so many steps first, then exactly inside the step where the sample ends.
+# Documents of a source are ranked in so many steps first, then exactly inside the step where a run ends.
 STEPS = 1 << 12
 
 
@@ -45,10 +45,14 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), id_column:
 
     ``size`` is the number of words, 0 for a null text. A source that needs r times its words
     takes the whole part of r as certain copies of each document. For the rest, documents are
-    ranked by their random odds over their inclusion odds, and taken in that order until the
-    words suffice; one more document then closes the gap if its size fits. The random number
-    is a hash of the id, so reruns agree, and rows that repeat an id share their fate. A null
-    source is a source like any other. Sources without words take nothing beyond whole copies.
+    ranked by their random odds over their inclusion odds. Down the ranking, each document that
+    fits into the words still needed is taken, and a longer one is passed over; one more
+    document then closes the gap if that brings the words nearer. Where more than half of the
+    words are needed, the documents to leave out are drawn in the same way, so that the others
+    always suffice beside a very long one. A document without words is taken by its own chance.
+    The random number is a hash of the id, so reruns agree, and rows that repeat an id share
+    their fate. A null source is a source like any other. Sources without words take nothing
+    beyond whole copies.
     """
     sized = stored(docs.select(
         docs[id_column].alias("doc_id"), docs[source_column].alias("source"),
@@ -57,47 +61,80 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), id_column:
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = stored(source_targets(sources, cycled_weights(sources, cycle)).select(
         "source", "source_size", "target", F.floor(rate + 1e-9).alias("whole"),
-        F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)).alias("chance"))
-        .withColumn("need", F.col("chance") * F.col("source_size")), "mix-plan")
+        F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)).alias("part")).withColumn("leave", F.col("part") > 0.5).withColumn(
+        "chance", F.when(F.col("leave"), 1 - F.col("part")).otherwise(F.col("part"))), "mix-plan")
 
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    ranked = with_source(sized, plan).withColumn("draw", draw).withColumn(
-        "odds", F.try_divide(F.col("draw") / (1 - F.col("draw")), F.col("chance") / (1 - F.col("chance")))).withColumn(
-        "place", F.coalesce(F.col("odds") / (1 + F.col("odds")), F.lit(1.0))).withColumn(
-        "step", F.floor(F.col("place") * STEPS))
-    cuts = stored(sample_ends(ranked), "mix-cuts")
-    inside = with_source(ranked, cuts)
-    chosen = F.coalesce((F.col("step") < F.col("last_step")) | (
-        (F.col("step") == F.col("last_step")) & (F.struct("place", "doc_id") <= F.col("last"))), F.lit(False))
-    inside = inside.withColumn("chosen", chosen)
-    gap = F.col("need") - F.col("got")
-    closing = stored(inside.where(~F.col("chosen") & (F.col("size") > 0) & (F.col("size") < 2 * gap)).groupBy("source").agg(
-        F.min(F.struct(F.abs(gap - F.col("size")).alias("miss"), "place", "doc_id")).alias("closing"))
-        .select("source", F.col("closing.doc_id").alias("closing_id")), "mix-closing")
-    final = with_source(inside, closing)
-    extra = F.col("chosen") | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False))
-    return final.withColumn("copies", F.col("whole") + extra.cast("long")).select(
+    odds = F.try_divide(F.col("draw") / (1 - F.col("draw")), F.col("chance") / (1 - F.col("chance")))
+    ranked = stored(with_source(with_id_words(sized), plan.select("source", "leave", "chance")).withColumn(
+        "draw", F.when(F.col("leave"), 1 - draw).otherwise(draw)).withColumn("odds", odds).select(
+            "doc_id", "source", "size", "id_words", F.struct(F.coalesce(F.col("odds") / (1 + F.col("odds")), F.lit(1.0)).alias("place"), "doc_id").alias("rank")), "mix-ranked")
+    runs = sample_runs(ranked, plan.select("source", (F.col("chance") * F.col("source_size")).alias("gap")))
+    # The place is at most a half where the random number is at most the chance.
+    chosen = F.when(F.col("id_words") == 0, F.col("rank.place") <= 0.5).otherwise(
+        F.exists("runs", lambda run: (F.col("id_words") <= run["gap"]) & (F.col("rank") <= run["last"])))
+    inside = with_source(ranked, runs.select("source", "gap", "runs")).withColumn("chosen", chosen)
+    closing = stored(inside.where(~F.col("chosen") & (F.col("id_words") > 0) & (F.col("id_words") < 2 * F.col("gap")))
+                     .groupBy("source").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("id_words")).alias("miss"), "rank")).alias("closing"))
+                     .select("source", F.col("closing.rank").alias("closing")), "mix-closing")
+    final = with_source(with_source(inside, closing), plan)
+    drawn = F.col("chosen") | F.coalesce(F.col("rank") == F.col("closing"), F.lit(False))
+    return final.withColumn("copies", F.col("whole") + (drawn != F.col("leave")).cast("long")).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def with_id_words(sized: DataFrame) -> DataFrame:
+    """``sized`` with id_words, the words of all rows that have the row's source and id."""
+    repeated = sized.groupBy(F.col("source").alias("of_source"), F.col("doc_id").alias("of_id")).agg(
+        F.sum("size").alias("words"), F.count("*").alias("rows")).where("rows > 1")
+    same = sized["source"].eqNullSafe(repeated["of_source"]) & sized["doc_id"].eqNullSafe(repeated["of_id"])
+    return sized.join(repeated, same, "left").select(*sized.columns, F.coalesce("words", "size").alias("id_words"))
+
+
 def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """``rows`` with the columns of their source's row, if there is one."""
     sources = sources.withColumnRenamed("source", "of_source")
     return rows.join(sources, rows["source"].eqNullSafe(sources["of_source"]), "left").drop("of_source")
 
 
-def sample_ends(ranked: DataFrame) -> DataFrame:
-    """(source, last_step, last, got): where each source's sample ends, and how many words it has by then."""
-    steps = ranked.where("chance > 0").groupBy("source", "need", "step").agg(F.sum("size").alias("words"))
+def sample_runs(ranked: DataFrame, needs: DataFrame) -> DataFrame:
+    """(source, gap, last, runs, more): the runs of documents that each source takes, and the words it still lacks after them.
+
+    A run (gap, last) takes all documents of at most ``gap`` words that rank up to ``last``. It ends before the first one that
+    exceeds the words still needed. The next run passes over all that no longer fit, until none that fits is left.
+    """
+    rank = ranked.schema["rank"].dataType
+    run = f"array<struct<gap:double,last:{rank.simpleString()}>>"
+    state = needs.select("source", "gap", F.lit(None).cast(rank).alias("last"), F.array().cast(run).alias("runs"), F.lit(True).alias("more"))
+    while True:
+        left = with_source(ranked, state.where("more").select("source", "gap", "last")).where(
+            (F.col("id_words") > 0) & (F.col("id_words") <= F.col("gap")) & (F.col("last").isNull() | (F.col("rank") > F.col("last"))))
+        ends = run_ends(left.drop("last"))
+        ended = F.col("end").isNotNull()
+        state = stored(with_source(state, ends).select(
+            "source", (F.col("gap") - F.coalesce("got", F.lit(0))).alias("gap"), F.coalesce("end", "last").alias("last"),
+            F.when(ended, F.concat("runs", F.array(F.struct("gap", F.col("end").alias("last"))).cast(run))).otherwise(F.col("runs")).alias("runs"),
+            ended.alias("more")), "mix-runs")
+        if state.where("more").isEmpty():
+            return state
+
+
+def run_ends(left: DataFrame) -> DataFrame:
+    """(source, end, got): the rank up to which the documents of each source fit into its gap, and their words."""
+    left = left.withColumn("step", F.floor(F.col("rank.place") * STEPS))
+    steps = left.groupBy("source", "gap", "step").agg(F.sum("size").alias("words"))
     running = Window.partitionBy("source").orderBy("step")
     ends = (steps.withColumn("before", F.sum("words").over(running) - F.col("words"))
-            .where("before <= need").groupBy("source").agg(F.max(F.struct("step", "before")).alias("end"))
+            .where("before <= gap").groupBy("source").agg(F.max(F.struct("step", "before")).alias("end"))
             .select("source", F.col("end.step").alias("last_step"), F.col("end.before").alias("before")))
-    exact = with_source(ranked, ends).where("step = last_step").withColumn(
-        "got", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place", "doc_id")))
-    lasts = exact.where("got <= need").groupBy("source").agg(
-        F.max("got").alias("got"), F.max(F.struct("place", "doc_id")).alias("last"))
-    return with_source(ends, lasts).select("source", "last_step", "last", F.coalesce("got", "before").alias("got"))
+    exact = with_source(left, ends).where("step = last_step").withColumn(
+        "got", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank")))
+    # If not even the first document of the step fits, the run ends where the step starts.
+    fits = F.col("got") <= F.col("gap")
+    start = F.struct((F.col("last_step") / STEPS).alias("place"), F.lit(None).cast(left.schema["doc_id"].dataType).alias("doc_id"))
+    return exact.groupBy("source", "last_step", "before").agg(F.max(F.when(fits, F.col("rank"))).alias("fitting"), F.max(
+        F.when(fits, F.col("got"))).alias("words")).select(
+        "source", F.coalesce("fitting", start).alias("end"), F.coalesce("words", "before").alias("got"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

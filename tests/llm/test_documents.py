@@ -91,6 +91,20 @@ def test_mix_meets_targets(docs, nothing):
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+def test_mix_takes_its_targets_beside_a_very_long_document(spark):
+    # Made up: in each source one document holds a third of all words, and one id stands in two rows.
+    rows = [(1000 * k + i, "w " * (3000 if i == 0 else 1 + i * 7 % 59), f"s{k:02}") for k in range(24) for i in range(200)]
+    rows += [(1000 * k + 5, "w " * 40, f"s{k:02}") for k in range(24)]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1, 2, 5)).collect()
+    taken, target, copies = Counter(), {}, {}
+    for r in found:
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+        copies.setdefault(r.doc_id, set()).add(r.copies)
+    assert len(target) == 24 and all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
+    assert all(len(c) == 1 for c in copies.values())
+
+
 def test_packed_rows_give_documents_back(docs, nothing):
     tokenizer, parts, held = Tokenizer.from_file(), Counter(), {}
     for row in packing.pack_documents(docs, tokenizer, row_tokens=64).collect():
