@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -140,9 +141,8 @@ def identify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarr
         best = votes.argmax(axis=1)
         names[own] = np.array(languages, dtype=object)[best]
         certain[own] *= least[np.arange(len(own)), best]
-    for i in np.flatnonzero(np.diff(bounds) < 40):
-        if not any(map(str.isalpha, texts[i].as_py() or "")):
-            names[i], certain[i] = UNKNOWN, 0
+    silent = ~np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
+    names[silent], certain[silent] = UNKNOWN, 0
     return names.tolist(), certain
 
 

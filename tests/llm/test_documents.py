@@ -81,6 +81,13 @@ def test_languages_of_held_out_documents(spark, sf001, docs):
     assert {r.lang_pred for r in language.predict_languages(docs, unknown).collect()} == {"und"}
 
 
+def test_long_texts_without_letters_have_no_language():
+    model = language.LanguageModel(np.zeros((language.FEATURES, 1), np.float32), np.zeros(1), [["en"]], [])
+    signs = ["\u2605" * 14, "\U0001f600" * 50, "\u0663" * 20, "\u2500" * 80 + "\n" + "12 " * 90, None, ""]
+    names, scores = language.identify(pa.array([*signs, "\u2500" * 80 + "a", "\u00e9"]), model)
+    assert names == ["und"] * 6 + ["en"] * 2 and scores.tolist() == [0] * 6 + [1] * 2
+
+
 def test_mix_meets_targets(docs, nothing):
     found = source_mix.mix_sources(docs).collect()
     assert all(r.taken <= 3 * r["size"] for r in found)
