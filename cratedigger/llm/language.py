@@ -88,15 +88,21 @@ def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column("lang"), pa.ListArray.from_arrays(offsets, shares.ravel())], ["lang", "shares"])
 
 
+def language_sample(labelled: DataFrame, sample_texts: int) -> DataFrame:
+    """(text, lang): the ``sample_texts`` different texts of each language with the lowest hashes, once each."""
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("hash"))
+    lowest = known.select("lang", "hash").distinct().withColumn(
+        "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("n") <= sample_texts).drop("n")
+    # Copies meet only after each task has reduced its own to one.
+    return known.join(F.broadcast(lowest), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).select("text", "lang")
+
+
 def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Fit on rows (text, lang), with at most ``sample_texts`` texts of each language, chosen by a hash of the text.
+    """Fit on rows (text, lang), with at most ``sample_texts`` different texts of each language, chosen by a hash of the text.
 
     Rows without text or language are ignored. Without any row, the model knows no language.
     """
-    chance = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("n", F.row_number().over(chance))
-              .where(F.col("n") <= sample_texts).select("text", "lang"))
-    rows = stored(sample.mapInArrow(features, "lang string, shares array<double>"), "language-sample").select(
+    rows = stored(language_sample(labelled, sample_texts).mapInArrow(features, "lang string, shares array<double>"), "language-sample").select(
         "lang", array_to_vector("shares").alias("features")).coalesce(FIT_TASKS).cache()
     languages = sorted(row[0] for row in rows.select("lang").distinct().collect())
     by_family: dict[str, list[str]] = {}

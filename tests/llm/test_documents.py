@@ -81,6 +81,13 @@ def test_languages_of_held_out_documents(spark, sf001, docs):
     assert {r.lang_pred for r in language.predict_languages(docs, unknown).collect()} == {"und"}
 
 
+def test_language_sample_holds_different_texts(spark):
+    # Made up: every text stands there 40 times.
+    texts = spark.range(2000).selectExpr("concat('text ', id % 50) AS text", "if(id % 2 = 0, 'en', 'de') AS lang")
+    found = language.language_sample(texts, 20).collect()
+    assert len(found) == len(set(found)) == 40 and Counter(r.lang for r in found) == {"en": 20, "de": 20}
+
+
 def test_long_texts_without_letters_have_no_language():
     model = language.LanguageModel(np.zeros((language.FEATURES, 1), np.float32), np.zeros(1), [["en"]], [])
     signs = ["\u2605" * 14, "\U0001f600" * 50, "\u0663" * 20, "\u2500" * 80 + "\n" + "12 " * 90, None, ""]
