@@ -7,9 +7,13 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-# Elements whose content is never text of the page.
-SILENT = ("script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "math", "iframe", "object",
-          "canvas", "audio", "video")
+# Elements that hold no markup: all up to their end tag, or to the end of the page, is theirs and never text of the page.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in ("script", "style", "textarea", "title", "iframe")}
+# Elements in which a tag can close itself and nothing is raw. A block element ends them, as a missing end tag would.
+FOREIGN = frozenset(("svg", "math"))
+FOREIGN_END = re.compile(r"</(?:svg|math)(?=[\s/>])", re.I)
+# Inline elements that stand apart from the words around them.
+APART = frozenset(("br", "button", "option", "select", "text"))
 BLOCKS = frozenset((
     "html", "head", "body", "address", "article", "aside", "blockquote", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li",
@@ -28,8 +32,7 @@ INSIDE = frozenset(("article", "body", "content", "entry", "main", "post", "pros
 PART_TAGS = ("nav", "header", "footer", "aside", "form", "dialog", "menu")
 
 PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -56,7 +59,7 @@ def parse(html: str) -> list[Node]:
     Inline elements only carry text. Missing and surplus end tags are taken as browsers take them, roughly.
     """
     nodes = [Node("html", -1, 0, 0, 0)]
-    open_nodes, pieces, linked, in_link, order, at, seen = [0], [], 0, False, 0, 0, 0
+    open_nodes, pieces, linked, in_link, foreign, order, at, seen = [0], [], 0, False, False, 0, 0, 0
 
     def flush() -> None:
         nonlocal pieces, linked, order, seen
@@ -77,16 +80,25 @@ def parse(html: str) -> list[Node]:
             pieces.append(html[at:end])
             linked += (end - at) * in_link
 
-    for found in PIECE.finditer(html):
+    while found := PIECE.search(html, at):
         text_to(found.start())
         at = found.end()
         name = (found["name"] or "").lower()
         if name == "a":
             in_link = not found["close"]
-        elif name == "br":
+        elif name in APART:
             pieces.append(" ")
+        elif name in FOREIGN:
+            foreign = not found["close"] and not found["rest"].endswith("/")
+        elif name in RAW and not found["close"] and not (foreign and found["rest"].endswith("/")):
+            outer = FOREIGN_END.search(html, at) if foreign else None
+            stop = outer.start() if outer else len(html)
+            end = RAW[name].search(html, at, stop)
+            if end or outer or not foreign:
+                at = end.end() if end else stop
         elif name in BLOCKS:
             flush()
+            foreign = False
             if found["close"]:
                 same = [i for i, n in enumerate(open_nodes) if i and nodes[n].tag == name]
                 if same:

@@ -4,6 +4,7 @@ import hashlib
 
 from cratedigger.llm import chat_format, html_text, url_filter
 from cratedigger.llm.html_examples import example_page
+from cratedigger.llm.html_text import parse_text
 from cratedigger.llm.tokenizer import Tokenizer
 from tests.oracle import assert_same
 
@@ -34,6 +35,16 @@ def test_main_text(spark):
     assert right >= 38
 
 
+def test_only_raw_elements_hide_text():
+    # Made up: icons, a formula and a button that close themselves or never close.
+    article = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</p></article>"
+    for before in ('<svg class="icon"/>', "<math/>", "<svg><title/><style/></svg>", "<svg><path>", "<svg><title>no</svg>", "<video src=x>", "<script>'<p>no'</script >",
+                   "<title>no</title><textarea><p>no</textarea>"):
+        assert parse_text(before + article + "<title>no</title><script>no<p>no") == "Let x=1 hold."
+    assert parse_text("<button>Menu" + article) == "Menu\n\nLet x=1 hold."
+    assert parse_text("<p>a<button>b</button><select><option>c<option>d</select>") == "a b c d"
+
+
 def test_chat_round_trip(spark):
     # Made up: turns that contain control strings and escapes.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<|end|>\x10<\x10/s>"), (1, 2, "assistant", None),
