@@ -18,8 +18,11 @@ NEAR_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without letters go."""
-    found = predict_languages(docs, document_model(docs))
+    """Documents whose language can be told; null texts and texts without letters go, and only these if no language is known."""
+    model = document_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

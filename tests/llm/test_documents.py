@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cratedigger.llm import decontamination, exact_duplicates, language, near_duplicates, packing, source_mix, superminhash, text_scores
 from cratedigger.llm.tokenizer import Tokenizer
 from tests.oracle import assert_same
@@ -88,6 +89,12 @@ def test_language_sample_holds_different_texts(spark):
     assert len(found) == len(set(found)) == 40 and Counter(r.lang for r in found) == {"en": 20, "de": 20}
 
 
+def test_unlabelled_documents_are_kept(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 7, 8, 8, 10] and kept.columns == docs.columns
+
+
 def test_long_texts_without_letters_have_no_language():
     model = language.LanguageModel(np.zeros((language.FEATURES, 1), np.float32), np.zeros(1), [["en"]], [])
     signs = ["\u2605" * 14, "\U0001f600" * 50, "\u0663" * 20, "\u2500" * 80 + "\n" + "12 " * 90, None, ""]
