@@ -22,6 +22,8 @@ BANDS = 25
 BAND_VALUES = 5
 BLOCK_SETS = 1000
 CHUNK_SHINGLES = 4096
+# Sketching takes about forty times the memory of the text it looks at.
+SLICE_BYTES = 1 << 20
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -65,7 +67,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: the size and a 128-bit fingerprint of its set of shingles, and the hashes of its bands."""
     for whole in batches:
-        for batch in text_slices(whole, "text"):
+        for batch in text_slices(whole, "text", SLICE_BYTES):
             words = split_words(batch.column("text"))
             shingles, bounds = shingle_hashes(word_hashes(words), words.first, SHINGLE_WORDS)
             sizes = np.zeros(batch.num_rows, dtype=np.int64)
