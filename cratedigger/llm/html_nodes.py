@@ -31,10 +31,15 @@ AROUND = frozenset((
 INSIDE = frozenset(("article", "body", "content", "entry", "main", "post", "prose", "story", "text"))
 PART_TAGS = ("nav", "header", "footer", "aside", "form", "dialog", "menu")
 
+# A tag ends at the first ">" outside a quoted value. Only a quote right after "=" opens a value, and one without an end is a sign like
+# any other. Nothing is read twice: a tag that is still open at the end of the page takes the rest with it.
+ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+)*+"""
 PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>{ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Elements below this depth belong to the last one above it, as in browsers.
+DEEPEST = 512
 
 
 @dataclass
@@ -80,6 +85,14 @@ def parse(html: str) -> list[Node]:
             pieces.append(html[at:end])
             linked += (end - at) * in_link
 
+    ahead: dict[re.Pattern, re.Match | None] = {}
+
+    def following(pattern: re.Pattern) -> re.Match | None:
+        """The next match from here on; the page is searched once for each match."""
+        if pattern not in ahead or ahead[pattern] and ahead[pattern].start() < at:
+            ahead[pattern] = pattern.search(html, at)
+        return ahead[pattern]
+
     while found := PIECE.search(html, at):
         text_to(found.start())
         at = found.end()
@@ -91,18 +104,19 @@ def parse(html: str) -> list[Node]:
         elif name in FOREIGN:
             foreign = not found["close"] and not found["rest"].endswith("/")
         elif name in RAW and not found["close"] and not (foreign and found["rest"].endswith("/")):
-            outer = FOREIGN_END.search(html, at) if foreign else None
+            outer = following(FOREIGN_END) if foreign else None
             stop = outer.start() if outer else len(html)
-            end = RAW[name].search(html, at, stop)
+            end = following(RAW[name])
+            end = end if end and end.end() <= stop else None
             if end or outer or not foreign:
                 at = end.end() if end else stop
         elif name in BLOCKS:
             flush()
             foreign = False
             if found["close"]:
-                same = [i for i, n in enumerate(open_nodes) if i and nodes[n].tag == name]
+                same = next((i for i in range(len(open_nodes) - 1, 0, -1) if nodes[open_nodes[i]].tag == name), None)
                 if same:
-                    del open_nodes[same[-1]:]
+                    del open_nodes[same:]
                 continue
             closes = SIBLINGS.get(name, ())
             for i in range(len(open_nodes) - 1, 0, -1):
@@ -115,7 +129,7 @@ def parse(html: str) -> list[Node]:
             tokens = {t.lower() for groups in NAMES.findall(found["rest"]) for value in groups for t in TOKEN.findall(value)}
             parent.children += 1
             nodes.append(Node(name, open_nodes[-1], parent.depth + 1, len(tokens & AROUND), len(tokens & INSIDE), before=seen))
-            if name not in EMPTY:
+            if name not in EMPTY and len(open_nodes) < DEEPEST:
                 open_nodes.append(len(nodes) - 1)
     text_to(len(html))
     flush()
