@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, row_tokens: int = ROW_
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 for name, text in zip(batch.column("id"), batch.column("text").to_pylist(), strict=True):
-                    document = np.array([*tokenizer.encoding.encode_ordinary(text or ""), tokenizer.size], dtype=np.uint32)
+                    document = np.array([*tokenizer.encode_text(text or ""), tokenizer.size], dtype=np.uint32)
                     ids.append(name)
                     pieces.append(document)
                     tokens += len(document)

@@ -1,6 +1,7 @@
 """URL rules, HTML extraction and chat formatting on rows with known results."""
 
 import hashlib
+import time
 
 from cratedigger.llm import chat_format, html_text, url_filter
 from cratedigger.llm.html_examples import example_page
@@ -45,6 +46,30 @@ def test_only_raw_elements_hide_text():
     assert parse_text("<p>a<button>b</button><select><option>c<option>d</select>") == "a b c d"
 
 
+def test_quotes_in_tags_hide_no_text():
+    # Made up: quotes that end early, stand alone or hold a ">".
+    assert parse_text("<p>One. <a title='Men's wear'>Coats</a> are warm.</p><p>It's cold.</p><p>Last.</p>") == "One. Coats are warm.\n\nIt's cold.\n\nLast."
+    assert parse_text("""<p title="a > b">One</p><p data-x=5">Two</p><p title="x>Three</p><p>Four</p>""") == "One\n\nTwo\n\nThree\n\nFour"
+
+
+def test_time_grows_with_faulty_pages_in_proportion():
+    # Made up: tags that never end, elements that never close, and quotes without an end.
+    for part in ("<b ", "<p>a", "<!", "<a title=\">x", "<svg><title>", "<p a='"):
+        start = time.monotonic()
+        parse_text(part * 100_000)
+        assert time.monotonic() - start < 20
+
+
+def test_long_runs_come_back():
+    # Made up: runs on which a recursive splitter fails.
+    tokenizer = Tokenizer.from_file()
+    for text in (" " * 2_000_000, "a" * 2_000_000, "!" * 2_000_000, "x" + "\n" * 2_000_000 + " y"):
+        assert tokenizer.decode(tokenizer.encode_text(text)) == text
+    for run in (" " * 100_001, "\t" * 100_001, " \n" * 60_000):
+        for end in ("", "y", "!"):
+            assert tokenizer.encode_text("ab" + run + end) == tokenizer.encoding.encode_ordinary("ab" + run + end)
+
+
 def test_chat_round_trip(spark):
     # Made up: turns that contain control strings and escapes.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<|end|>\x10<\x10/s>"), (1, 2, "assistant", None),
