@@ -61,11 +61,11 @@ def lowered(column: pa.Array) -> pa.Array:
     return pc.utf8_lower(column)
 
 
-def split_words(column: pa.Array) -> Words:
-    """The words of each text of the column."""
+def split_words(column: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """The words of each text of the column; ``between`` tells for each byte value whether it stands between words."""
     raw, offsets = text_bytes(column)
     data = LOWER[raw]
-    solid = ~SPACE[data]
+    solid = ~between[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     begins, stops = solid & cut[:-1], solid & cut[1:]
