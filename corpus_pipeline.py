@@ -22,8 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = document_model(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(docs, model)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    # The prediction replaces columns of its own names, so the document travels inside a struct.
+    found = predict_languages(docs.select("text", F.struct(*docs.columns).alias("document")), model)
+    return found.where(F.col("lang_pred") != UNKNOWN).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,10 +39,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    mix = mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), "copies").distinct()
-    taken = docs.join(mix, docs["doc_id"].eqNullSafe(F.col("mix_id")) & docs["source"].eqNullSafe(F.col("mix_source")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    mix = mix_sources(docs).where("copies > 0").select("doc_id", "source", "copies").distinct().alias("mix")
+    taken = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document")).alias("docs").join(
+        mix, F.expr("docs.doc_id <=> mix.doc_id AND docs.source <=> mix.source"))
+    return taken.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "mix.copies"))).select("document.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
