@@ -113,14 +113,15 @@ FROM tcur t JOIN ids USING (track_id) LEFT JOIN acur a USING (album_id)
 """
 
 
-def delete_albums(spark: SparkSession, root: str) -> DataFrame:
-    """Current albums after deleting those whose release date is year-only.
+def delete_albums(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+    """Current albums without those of ``ids`` (album_id), by default all whose release date is only a year.
 
     Only the album records are removed; tracks and artist album sets are not touched.
     """
-    albums = cur.current_albums(Landed(spark, root))
-    doomed = albums.filter(F.col("release_date").rlike(r"^[0-9]{4}$")).select("album_id")
-    return albums.join(doomed, "album_id", "left_anti").select("album_id", "name", "release_date")
+    albums = cur.current_albums(Landed(spark, root)).select("album_id", "name", "release_date")
+    if ids is None:
+        return albums.filter(~F.coalesce(F.col("release_date").rlike(r"^[0-9]{4}$"), F.lit(False)))
+    return albums.join(ids.select("album_id"), "album_id", "left_anti")
 
 
 DELETE_ALBUMS_SQL = """

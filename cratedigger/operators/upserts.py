@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratedigger.operators.ordering import with_positions
 from cratedigger.sources import current as cur
 from cratedigger.sources.landed import AUDIO_FEATURES, Landed
 from cratedigger.sources.store import TableStore, open_store
@@ -306,7 +307,7 @@ def deliver_playlists(spark: SparkSession, root: str, warehouse: str | None = No
     deliveries = targets.join(runs, "radar_name")
     playlists = deliveries.select("playlist_id").distinct()
     write_deliveries(store, playlists, delivery_contents(deliveries), landed.playlist_headers)
-    return store.read("playlist_contents").join(playlists, "playlist_id", "left_semi")
+    return store.read("playlist_contents").drop("bucket").join(playlists, "playlist_id", "left_semi")
 
 
 DELIVER_PLAYLISTS_SQL = """
@@ -320,20 +321,44 @@ SELECT playlist_id, CAST(row_number() OVER (PARTITION BY playlist_id ORDER BY i)
 """
 
 
+# Playlist contents are kept in this many buckets of playlists.
+PLAYLIST_BUCKETS = 64
+
+
 def write_deliveries(store: TableStore, playlists: DataFrame, contents: DataFrame,
                      known: DataFrame) -> None:
     """Let ``playlists`` (playlist_id) hold exactly ``contents`` (playlist_id, position, track_id).
 
-    All of them change at once, with the next version of the table playlist_contents; a
+    Only the buckets of the table playlist_contents that hold these playlists are written.  A
     playlist without contents is emptied and playlists not named stay as they are.  Those
     missing from ``known`` are created: they are added to the table created_playlists.
     """
-    contents = contents.select("playlist_id", F.col("position").cast("int"), "track_id")
+    bucket = F.pmod(F.xxhash64("playlist_id"), F.lit(PLAYLIST_BUCKETS)).cast("int").alias("bucket")
+    touched = playlists.select(bucket).distinct()
+    contents = contents.select("playlist_id", F.col("position").cast("int"), "track_id", bucket)
     if store.exists("playlist_contents"):
-        contents = contents.unionByName(
-            store.read("playlist_contents").join(playlists, "playlist_id", "left_anti"))
-    store.write("playlist_contents", contents.repartitionByRange("playlist_id", "position"))
+        beside = store.read("playlist_contents").join(touched, "bucket", "left_semi")
+        contents = contents.unionByName(beside.join(playlists, "playlist_id", "left_anti"))
+    store.replace("playlist_contents", contents, "bucket", touched)
     created = playlists.select("playlist_id").join(known, "playlist_id", "left_anti")
     if store.exists("created_playlists"):
         created = created.unionByName(store.read("created_playlists"))
     store.write("created_playlists", created.distinct())
+
+
+def deliver_by_name(landed: Landed, store: TableStore, lists: DataFrame) -> DataFrame:
+    """Let playlists hold the tracks that ``lists`` (user_id, name, position, track_id) has for them.
+
+    A name means the playlist that its user owns under it by the latest snapshot; of several
+    the one with the smallest id.  Names that the user has no playlist for are skipped: nothing is
+    written or created for them.  Of repeated tracks the first stays.  Returns (user_id, name, playlist_id) of
+    the playlists written.
+    """
+    owned = cur.latest_snapshots(landed).groupBy(F.col("owner_id").alias("user_id"), "name").agg(
+        F.min("playlist_id").alias("playlist_id"))
+    found = lists.join(owned, ["user_id", "name"])
+    first = found.groupBy("playlist_id", "track_id").agg(F.min("position").alias("place"))
+    contents = with_positions(first, ["playlist_id"], [F.col("place").asc(), F.col("track_id").asc()])
+    targets = found.select("user_id", "name", "playlist_id").distinct()
+    write_deliveries(store, targets.select("playlist_id"), contents, landed.playlist_headers)
+    return targets

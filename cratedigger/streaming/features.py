@@ -1,19 +1,15 @@
-"""Continuous merge of landed audio-feature payloads into the tracks' feature table.
+"""Continuous merge of landed audio-feature payloads into the tracks table.
 
-Feature payloads are read as a file stream.  A streaming aggregation keyed by
-track_id keeps, per track, the payload with the greatest (succeeded,
-fetched_at): a successful fetch beats every failed one, a later fetch beats an
-earlier one.  That choice is associative and commutative, so the result does
+Feature payloads are read as a file stream.  Per track the payload with the greatest
+(succeeded, fetched_at) counts: a successful fetch beats every failed one, a later
+fetch beats an earlier one.  That choice is associative and commutative, so the result does
 not depend on arrival order or on how rows are split into micro-batches, and a
-late row never replaces a newer kept row.  The per-track state lives in the
-state store (RocksDB when the session names it) and is checkpointed with the
-stream's offsets, so a restarted query resumes without losing or double
-counting anything.
-
-Each micro-batch emits only the tracks it changed (update mode).  The sink
-writes them to ``<table>/batch_id=<n>``, overwriting that one folder, so a
-replayed batch rewrites the same rows; the current table is, per track, the
-row of the highest batch id, resolved with a map-side ``max_by``.
+late row never replaces a newer kept row.
+
+The tracks table is kept in hash buckets of track ids.  Each micro-batch merges its payloads with
+the tracks in the buckets they touch and writes these buckets alone.  Merging a batch twice
+changes nothing, so a stream that restarts from its checkpoint neither loses nor doubles anything, and
+the table needs no state beside it.
 """
 
 from __future__ import annotations
@@ -25,10 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cratedigger.session import scratch_path
-from cratedigger.sources.landed import AUDIO_FEATURES, SCHEMAS
+from cratedigger.sources.current import current_tracks
+from cratedigger.sources.landed import AUDIO_FEATURES, SCHEMAS, Landed
+from cratedigger.sources.store import TableStore
 
-# Columns of the tracks' feature table.
-FEATURE_TABLE_COLUMNS = ["track_id", *AUDIO_FEATURES, "audio_features", "fetched_at"]
+# What a merge sets on a track.
+FEATURE_COLUMNS = [*AUDIO_FEATURES, "audio_features", "fetched_at"]
+TRACK_COLUMNS = ["album_id", "name", "artists"]
+TRACK_BUCKETS = 64
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -66,49 +66,66 @@ def best_payloads(payloads: DataFrame) -> DataFrame:
                        F.col("_r.fetched_at").alias("fetched_at"))
 
 
-def write_changes(table: str):
-    """The micro-batch sink: write the batch's changed tracks to its own folder."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*FEATURE_TABLE_COLUMNS).write.mode("overwrite")
-         .parquet(f"{table.rstrip('/')}/batch_id={batch_id}"))
-    return sink
+def track_bucket():
+    return F.pmod(F.xxhash64("track_id"), F.lit(TRACK_BUCKETS)).cast("int").alias("bucket")
+
+
+def create_tracks(store: TableStore, tracks: DataFrame) -> None:
+    """Start the tracks table with the given current tracks, none of which has features yet."""
+    types = SCHEMAS["feature_payloads"]
+    empty = tracks.sparkSession.createDataFrame([], types).select(*AUDIO_FEATURES, F.lit(True).alias("audio_features"), "fetched_at").schema
+    rows = tracks.select("track_id", *TRACK_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in empty], track_bucket())
+    store.replace("tracks", rows, "bucket", rows.select("bucket"))
+
+
+def merge_payloads(store: TableStore, payloads: DataFrame) -> None:
+    """Merge feature payloads into the tracks table; a track that the table lacks is added with its features alone."""
+    new = best_payloads(payloads).select("track_id", F.struct(*FEATURE_COLUMNS).alias("new"), track_bucket())
+    new.persist()
+    touched = new.select("bucket").distinct()
+    old = store.read("tracks").join(touched, "bucket", "left_semi").withColumn("old", F.struct(*FEATURE_COLUMNS))
+    both = old.join(new, ["track_id", "bucket"], "full")
+    better = F.col("new").isNotNull() & (F.col("old.fetched_at").isNull() | (
+        F.struct("new.audio_features", "new.fetched_at") > F.struct("old.audio_features", "old.fetched_at")))
+    rows = both.select("track_id", *TRACK_COLUMNS, F.when(better, F.col("new")).otherwise(F.col("old")).alias("best"), "bucket")
+    store.replace("tracks", rows.select("track_id", *TRACK_COLUMNS, "best.*", "bucket"), "bucket", touched)
+    new.unpersist()
 
 
-def start_feature_merge(spark: SparkSession, source: str, table: str, checkpoint: str,
+def start_feature_merge(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Start merging the payloads landing at ``source`` into the feature table at
-    ``table``; ``checkpoint`` holds the stream's offsets and state."""
-    merged = best_payloads(payload_stream(spark, source, max_files_per_trigger))
-    writer = (merged.writeStream.outputMode("update").foreachBatch(write_changes(table))
+    """Start merging the payloads landing at ``source`` into the tracks table of
+    ``warehouse``; ``checkpoint`` holds the stream's offsets."""
+    store = TableStore(spark, warehouse)
+    writer = (payload_stream(spark, source, max_files_per_trigger).writeStream
+              .foreachBatch(lambda batch, _: merge_payloads(store, batch))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
 
 
-def current_features(spark: SparkSession, table: str) -> DataFrame:
-    """The feature table as of the last committed micro-batch: per track the row written
-    by the highest batch."""
-    changes = spark.read.parquet(table)
-    latest = changes.groupBy("track_id").agg(F.max_by(
-        F.struct(*[c for c in FEATURE_TABLE_COLUMNS if c != "track_id"]), "batch_id").alias("_r"))
-    return latest.select("track_id", "_r.*")
+def track_features(store: TableStore) -> DataFrame:
+    """The features of all tracks that payloads have landed for."""
+    return store.read("tracks").filter(F.col("fetched_at").isNotNull()).select("track_id", *FEATURE_COLUMNS)
 
 
-def payload_stream_ingest(spark: SparkSession, root: str, table: str | None = None,
+def payload_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
                           checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge every feature payload landed under ``root`` into the feature table with the
-    streaming job, run until the landed data is consumed, and return the table."""
-    table = table or scratch_path(spark, "track-features")
+    """Merge every feature payload landed under ``root`` into the tracks table with the
+    streaming job, run until the landed data is consumed, and return the tracks' features."""
+    store = TableStore(spark, warehouse or scratch_path(spark, "track-features"))
     checkpoint = checkpoint or scratch_path(spark, "track-features-stream")
-    query = start_feature_merge(spark, os.path.join(root, "feature_payloads.parquet"), table,
+    if not store.exists("tracks"):
+        create_tracks(store, current_tracks(Landed(spark, root)))
+    query = start_feature_merge(spark, os.path.join(root, "feature_payloads.parquet"), store.root,
                                 checkpoint, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_features(spark, table)
+    return track_features(store)
 
 
 PAYLOAD_STREAM_INGEST_SQL = """

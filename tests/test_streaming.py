@@ -7,6 +7,9 @@ import tempfile
 import numpy as np
 import pyarrow.parquet as pq
 
+from cratedigger.sources.current import current_tracks
+from cratedigger.sources.landed import Landed
+from cratedigger.sources.store import TableStore
 from cratedigger.streaming import features as fs
 from tests.oracle import assert_same
 
@@ -17,26 +20,37 @@ def land(rows, folder: str, parts: list[np.ndarray], start: int = 0):
         pq.write_table(rows.take(idx), os.path.join(folder, f"part-{start + i:04d}.parquet"))
 
 
+def folders(table: str) -> list[str]:
+    return sorted(os.listdir(os.path.join(table, "tracks", "current")))
+
+
+def run(spark, landing, warehouse, ckpt, files=None):
+    query = fs.start_feature_merge(spark, landing, warehouse, ckpt, max_files_per_trigger=files)
+    query.awaitTermination()
+    assert query.exception() is None
+
+
 def test_restart_and_arrival_order(spark, odd):
     rows = pq.read_table(os.path.join(odd, "feature_payloads.parquet"))
     # Late arrivals: rows land in a shuffled order, older fetches after newer ones.
     order = np.random.default_rng(7).permutation(rows.num_rows)
-    parts = np.array_split(order, 6)
+    parts = np.array_split(order, 4)
     work = tempfile.mkdtemp(prefix="feature-stream-", dir="/tmp")
-    landing, table, ckpt = (os.path.join(work, n) for n in ("landing", "table", "ckpt"))
-
-    land(rows, landing, parts[:3])
-    first = fs.start_feature_merge(spark, landing, table, ckpt, max_files_per_trigger=1)
-    first.awaitTermination()
-    assert first.exception() is None
-    land(rows, landing, parts[3:], start=3)
-    second = fs.start_feature_merge(spark, landing, table, ckpt, max_files_per_trigger=2)
-    second.awaitTermination()
-    assert second.exception() is None
-    assert_same(fs.current_features(spark, table), odd, fs.PAYLOAD_STREAM_INGEST_SQL)
-
-    # The same rows in one batch give the same table.
-    whole = os.path.join(work, "table-whole")
-    one = fs.start_feature_merge(spark, landing, whole, os.path.join(work, "ckpt-whole"))
-    one.awaitTermination()
-    assert_same(fs.current_features(spark, whole), odd, fs.PAYLOAD_STREAM_INGEST_SQL)
+    landing, warehouse, ckpt = (os.path.join(work, n) for n in ("landing", "warehouse", "ckpt"))
+    store, tracks = TableStore(spark, warehouse), current_tracks(Landed(spark, odd))
+    fs.create_tracks(store, tracks)
+
+    land(rows, landing, parts[:2])
+    run(spark, landing, warehouse, ckpt, 1)
+    before = folders(warehouse)
+    land(rows, landing, parts[2:], start=2)
+    run(spark, landing, warehouse, ckpt, 1)
+    assert_same(fs.track_features(store), odd, fs.PAYLOAD_STREAM_INGEST_SQL)
+    assert folders(warehouse) == before
+    # Tracks without features stay, and those that only payloads name are added.
+    named = tracks.select("track_id").union(Landed(spark, odd).feature_payloads.select("track_id")).distinct()
+    assert store.read("tracks").count() == named.count()
+
+    # All rows once more, as after a lost checkpoint, change nothing.
+    run(spark, landing, warehouse, ckpt + "-new")
+    assert_same(fs.track_features(store), odd, fs.PAYLOAD_STREAM_INGEST_SQL)
