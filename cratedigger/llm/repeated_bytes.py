@@ -26,9 +26,9 @@ WIDTH = 50
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # A bucket holds the suffixes of about this many bytes of text. PASSES parts of the buckets are sorted one after the other.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 PASSES = 4
 PIECE = 1 << 20
 LAST_ID = np.iinfo(np.int64).max
@@ -50,32 +50,35 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     fills a third of all documents brings one entry per block to its bucket, and gets one bit back.
     """
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("string").alias("text"))
-    with finished_shuffles_removed(docs.sparkSession):
+    with frugal_jobs(docs.sparkSession):
         blocks = stored(texts.mapInArrow(pack_texts, TEXTS), "blocks")
         size = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
         # A power of two, so that a bucket is a range of hashes.
         bits = max(PASSES, int(size) // BUCKET_BYTES).bit_length()
         ties = answered(blocks.mapInArrow(cover_sender(width, bits), "block long, bucket int, keys binary, ids binary"))
-        marked = stored(blocks.join(gathered(stored(ties, "ties")), "block", "left").mapInArrow(
-            suffix_marker(width, bits), f"{TEXTS}, marks binary"), "suffixes")
+        marked = stored(with_answers(blocks, stored(ties, "ties"), mark_suffixes, width, bits, f"{TEXTS}, marks binary"), "suffixes")
         step = (1 << bits) // PASSES
         parts = [stored(answered(marked.mapInArrow(suffix_sender(width, bits, range(first, first + step)),
                                                    "block long, bucket int, keys binary, ids binary")), "repeats")
                  for first in range(0, 1 << bits, step)]
-    return marked.join(gathered(reduce(DataFrame.unionAll, parts)), "block", "left").mapInArrow(
-        remover(width, bits), "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary")
+    return with_answers(marked, reduce(DataFrame.unionAll, parts), remove_suffixes, width, bits,
+                        "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary")
 
 
 @contextmanager
-def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Inside, Spark deletes the shuffle files of each job once its table is written, so that passes don't add up on disk."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def frugal_jobs(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark deletes the shuffle files of each job once its table is written, so that passes don't add up on disk,
+    and gives Python few blocks at once."""
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES)}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +165,7 @@ class Block:
     def answers(self, keys: np.ndarray) -> np.ndarray:
         """What the buckets say about each of the distinct, sorted keys."""
         edges, found = self.edges(keys), np.zeros(len(keys), dtype=bool)
-        for answer in self.row["answers"] or []:
+        for answer in self.row["answers"]:
             low, high = edges[answer["bucket"]], edges[answer["bucket"] + 1]
             found[low:high] = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=high - low)
         return found
@@ -173,7 +176,7 @@ def planes(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def from_planes(data: bytes) -> np.ndarray:
+def from_planes(data: pa.Buffer) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
@@ -185,6 +188,15 @@ def each_block(work: Callable[[Block], pa.RecordBatch], width: int, bits: int) -
     return run
 
 
+def with_answers(blocks: DataFrame, answers: DataFrame, work: Callable[[Block], pa.RecordBatch], width: int, bits: int, schema: str) -> DataFrame:
+    """Apply ``work`` to each block together with what the buckets answered it."""
+    def run(key: tuple, block: pa.Table, answer: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0] | {"answers": answer.select(["bucket", "bits"]).to_pylist()}
+        return pa.Table.from_batches([work(Block(row, width, bits))])
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+
+
 def cover_sender(width: int, bits: int) -> Callable:
     def send(block: Block) -> pa.RecordBatch:
         keys = np.unique(block.cover()[1])
@@ -193,18 +205,16 @@ def cover_sender(width: int, bits: int) -> Callable:
     return each_block(send, width, bits)
 
 
-def suffix_marker(width: int, bits: int) -> Callable:
-    def mark(block: Block) -> pa.RecordBatch:
-        positions, strings = block.cover()
-        keys, places, times = np.unique(strings, return_inverse=True, return_counts=True)
-        tied = np.zeros(len(block.data) + PERIOD + 1, dtype=np.int32)
-        tied[positions[(block.answers(keys) | (times > 1))[places]] + 1] = 1
-        before = np.cumsum(tied)
-        marks = block.starts(width) & (before[PERIOD:-1] > before[:-PERIOD - 1])
-        row = {name: [block.row[name]] for name in ("block", "ids", "bounds", "text")}
-        return pa.RecordBatch.from_pydict(row | {"marks": [np.packbits(marks).tobytes()]}, pa.schema([
-            ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("bounds", pa.list_(pa.int32())), ("text", pa.binary()), ("marks", pa.binary())]))
-    return each_block(mark, width, bits)
+def mark_suffixes(block: Block) -> pa.RecordBatch:
+    positions, strings = block.cover()
+    keys, places, times = np.unique(strings, return_inverse=True, return_counts=True)
+    tied = np.zeros(len(block.data) + PERIOD + 1, dtype=np.int32)
+    tied[positions[(block.answers(keys) | (times > 1))[places]] + 1] = 1
+    before = np.cumsum(tied, dtype=np.int32)
+    marks = block.starts(block.width) & (before[PERIOD:-1] > before[:-PERIOD - 1])
+    row = {name: [block.row[name]] for name in ("block", "ids", "bounds", "text")}
+    return pa.RecordBatch.from_pydict(row | {"marks": [np.packbits(marks).tobytes()]}, pa.schema([
+        ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("bounds", pa.list_(pa.int32())), ("text", pa.binary()), ("marks", pa.binary())]))
 
 
 def suffix_sender(width: int, bits: int, buckets: range) -> Callable:
@@ -225,11 +235,11 @@ def answered(sent: DataFrame) -> DataFrame:
 
 
 def sort_bucket(key: tuple, rows: pa.Table) -> pa.Table:
-    parts = [np.cumsum(from_planes(keys), dtype=np.uint64) for keys in rows.column("keys").to_pylist()]
-    ids = np.concatenate([from_planes(part) for part in rows.column("ids").to_pylist()]).view(np.int64)
-    keys, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
-    del parts
-    order = np.argsort(keys, kind="stable")
+    keys, bounds = decoded(rows.column("keys"))
+    ids = decoded(rows.column("ids"))[0].view(np.int64)
+    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+        np.cumsum(keys[start:end], out=keys[start:end])
+    order = np.argsort(keys, kind="stable").astype(np.int32)
     keys = keys[order]
     first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     sizes = np.diff(np.append(first, len(keys)))
@@ -245,37 +255,40 @@ def sort_bucket(key: tuple, rows: pa.Table) -> pa.Table:
         pa.array([part is not None for part in bits]))
 
 
-def gathered(answers: DataFrame) -> DataFrame:
-    return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
-
-
-def remover(width: int, bits: int) -> Callable:
-    def remove(block: Block) -> pa.RecordBatch:
-        positions = block.suffixes()
-        keys, first, places = np.unique(block.hashes(positions, width), return_index=True, return_inverse=True)
-        own = block.ids[block.owners[positions]]
-        gone = positions[block.answers(keys)[places] | (own > own[first][places])]
-        change = np.zeros(len(block.data) + 1, dtype=np.int32)
-        change[gone] = 1
-        change[gone + width] -= 1
-        covered = np.cumsum(change[:-1]) > 0
-        # A span ends where the next byte stays or belongs to another text.
-        cut = np.zeros(len(covered) + 1, dtype=bool)
-        cut[block.bounds] = True
-        before, after = np.append(False, covered[:-1]), np.append(covered[1:], False)
-        starts = np.flatnonzero(covered & (~before | cut[:-1]))
-        ends = np.flatnonzero(covered & (~after | cut[1:])) + 1
-        spans = np.searchsorted(starts, block.bounds)
-        origin = np.repeat(block.bounds[:-1], np.diff(spans))
-        left = np.concatenate([[0], np.cumsum(~covered)])[block.bounds]
-        kept = pa.Array.from_buffers(pa.large_binary(), len(block.ids), [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(block.data[~covered])])
-        offsets = pa.array(spans.astype(np.int32))
-        return pa.record_batch([
-            pa.array(block.row["ids"], pa.int64()), np.diff(block.bounds).astype(np.int64),
-            pa.ListArray.from_arrays(offsets, (starts - origin).astype(np.int32)),
-            pa.ListArray.from_arrays(offsets, (ends - origin).astype(np.int32)), kept.cast(pa.binary()),
-        ], ["doc_id", "n_bytes", "starts", "ends", "kept"])
-    return each_block(remove, width, bits)
+def decoded(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows in one array, and the rows' bounds among them."""
+    bounds = np.cumsum([0, *(len(value.as_buffer()) // 8 for value in column)])
+    out = np.empty(bounds[-1], np.uint64)
+    for start, end, value in zip(bounds[:-1], bounds[1:], column, strict=True):
+        out[start:end] = from_planes(value.as_buffer())
+    return out, bounds
+
+
+def remove_suffixes(block: Block) -> pa.RecordBatch:
+    positions = block.suffixes()
+    keys, first, places = np.unique(block.hashes(positions, block.width), return_index=True, return_inverse=True)
+    own = block.ids[block.owners[positions]]
+    gone = positions[block.answers(keys)[places] | (own > own[first][places])]
+    change = np.zeros(len(block.data) + 1, dtype=np.int32)
+    change[gone] = 1
+    change[gone + block.width] -= 1
+    covered = np.cumsum(change[:-1], dtype=np.int32) > 0
+    # A span ends where the next byte stays or belongs to another text.
+    cut = np.zeros(len(covered) + 1, dtype=bool)
+    cut[block.bounds] = True
+    before, after = np.append(False, covered[:-1]), np.append(covered[1:], False)
+    starts = np.flatnonzero(covered & (~before | cut[:-1]))
+    ends = np.flatnonzero(covered & (~after | cut[1:])) + 1
+    spans = np.searchsorted(starts, block.bounds)
+    origin = np.repeat(block.bounds[:-1], np.diff(spans))
+    left = np.concatenate([[0], np.cumsum(~covered)])[block.bounds]
+    kept = pa.Array.from_buffers(pa.large_binary(), len(block.ids), [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(block.data[~covered])])
+    offsets = pa.array(spans.astype(np.int32))
+    return pa.record_batch([
+        pa.array(block.row["ids"], pa.int64()), np.diff(block.bounds).astype(np.int64),
+        pa.ListArray.from_arrays(offsets, (starts - origin).astype(np.int32)),
+        pa.ListArray.from_arrays(offsets, (ends - origin).astype(np.int32)), kept.cast(pa.binary()),
+    ], ["doc_id", "n_bytes", "starts", "ends", "kept"])
 
 
 def document_remains(spark: SparkSession, root: str) -> DataFrame:
