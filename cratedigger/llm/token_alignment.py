@@ -16,9 +16,8 @@ from cratedigger.llm.storage import stored
 from cratedigger.llm.word_coder import TokenizerFile
 from cratedigger.llm.words import text_slices
 
-SLICE_BYTES = 1 << 20
-BLOCK_LINKS = 4_000_000
-ROWS = 2000
+SLICE_BYTES = 1 << 19
+BLOCK_LINKS = 1_500_000
 ALIGNED = ("a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>, "
            "linked_a array<int>, linked_b array<int>")
 DIGEST = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"

@@ -23,7 +23,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BYTE_LEVEL_WORD = f"[{WHITE}]+[^{WHITE}]*"
 # No piece goes on after a blank that follows a word, so blanks and the word behind them are encoded on their own.
 PIECE_WORD = " +[^ ]*"
-MOST_WORDS = 300_000
+MOST_WORDS = 150_000
 LONG_WORD = 10_000
 
 
