@@ -24,6 +24,7 @@ the lower cluster number.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 
 from cratedigger.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 # Seed of the random initial centres.
 DEFAULT_SEED = 43
 # Random starts per group; the start with the smallest inertia is kept.
@@ -42,8 +45,9 @@ DEFAULT_MAX_ITER = 300
 DEFAULT_TOL = 1e-9
 # Largest centre table joined by broadcast; larger ones are shuffled on the group key.
 BROADCAST_BYTES = 64 * 1024 * 1024
-# Rows per partition of the checkpointed points and of the centre table.
-POINTS_PER_PARTITION = 1_000_000
+# Distances that one task computes in an iteration: points x starts x centres.
+DISTANCES_PER_PARTITION = 4_000_000
+# Rows per partition of the centre table.
 CENTRE_ROWS_PER_PARTITION = 100_000
 
 
@@ -213,9 +217,10 @@ def fit_kmeans(points: DataFrame, group_cols: Sequence[str], id_col: str,
         *group_cols, F.col(id_col).alias("_id"),
         *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)],
         k_col.cast("int").alias("_kmax")))
-    # Partitions sized by rows: many for a large fit, one for a small one, so an
+    # Partitions sized by work: many for a large fit, one for a small one, so an
     # iteration over a few hundred points is not spread over hundreds of tasks.
-    pts = pts.coalesce(max(1, math.ceil(pts.count() / POINTS_PER_PARTITION)))
+    parts = math.ceil(pts.count() * n_init * k_max / DISTANCES_PER_PARTITION)
+    pts = cut_lineage(pts.repartition(parts)) if parts > 1 else pts.coalesce(1)
     active = cut_lineage(_initial_centres(pts, group_cols, d, k_max, seed, n_init))
     centre_parts = max(1, math.ceil(active.count() / CENTRE_ROWS_PER_PARTITION))
     # Broadcast the centre table only when its size is known to fit: one row per
@@ -244,6 +249,8 @@ def fit_kmeans(points: DataFrame, group_cols: Sequence[str], id_col: str,
         active = nxt.filter(~F.col("_done"))
         if not status["active"] and not status["empty"]:
             break
+    else:
+        log.warning("%d k-means starts still moved after %d iterations and count as they are", status["active"], max_iter)
     finished.append(active)
     centres = finished[0]
     for part in finished[1:]:

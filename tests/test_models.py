@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratedigger.operators import features as fe
-from cratedigger.operators import labels
+from cratedigger.operators import kmeans, labels
 from cratedigger.operators.kmeans import fit_kmeans
 from cratedigger.operators.neighbours import k_nearest, vote
 from cratedigger.operators.tree import fit_tree, predict_tree, tree_depth
@@ -363,3 +363,16 @@ def test_reports_agree_with_their_assignments(spark, sf001):
     profile = cl.cluster_profile(spark, sf001).toPandas().set_index(["radar_name", "cluster"])
     sizes = clusters.groupby(["radar_name", "cluster"]).size()
     assert sizes.sort_index().tolist() == profile["size"].sort_index().tolist()
+
+
+def test_fits_spread_over_tasks_and_report_unfinished_starts(spark, monkeypatch, caplog):
+    # Made up: two clouds of points on a line.
+    points = spark.range(400).selectExpr("'a' AS g", "id", "CAST(id % 2 * 100 + id % 7 AS DOUBLE) AS x")
+    whole = fit_kmeans(points, ["g"], "id", ["x"], 2)
+    monkeypatch.setattr(kmeans, "DISTANCES_PER_PARTITION", 1000)
+    spread = fit_kmeans(points, ["g"], "id", ["x"], 2)
+    centres = [sorted((r.size, round(r.centre[0], 6)) for r in fit.centres.collect()) for fit in (whole, spread)]
+    assert centres[0] == centres[1] and [size for size, _ in centres[0]] == [200, 200]
+    assert not caplog.records
+    fit_kmeans(points, ["g"], "id", ["x"], 2, max_iter=1)
+    assert "still moved after 1 iterations" in caplog.text
