@@ -122,19 +122,24 @@ def imputed(rows: DataFrame, group_cols: Sequence[str], features: Sequence[str],
             strategy: str) -> DataFrame:
     """Fill nulls of ``features``: 'constant' 0.5, 'mean' the group mean or
     'most_frequent' the group's most common value.  Non-null values stay."""
+    return fill_with(rows, fill_values(rows, group_cols, features, strategy), group_cols, features)
+
+
+def fill_values(rows: DataFrame, group_cols: Sequence[str], features: Sequence[str], strategy: str) -> DataFrame:
+    """Per group: ``_fill_<f>``, the value that the strategy puts in place of a null."""
     if strategy == "constant":
-        fills = {f: F.lit(FILL_CONSTANT) for f in features}
-        return rows.select(*[F.coalesce(F.col(c), fills[c]).alias(c) if c in features
-                             else F.col(c) for c in rows.columns])
+        return rows.select(*group_cols).distinct().select(*group_cols, *[F.lit(FILL_CONSTANT).alias(f"_fill_{f}") for f in features])
     if strategy == "mean":
-        stats = rows.groupBy(*group_cols).agg(*[F.avg(f).alias(f"_fill_{f}") for f in features])
-    elif strategy == "most_frequent":
+        return rows.groupBy(*group_cols).agg(*[F.avg(f).alias(f"_fill_{f}") for f in features])
+    if strategy == "most_frequent":
         long = most_frequent(rows, group_cols, features)
         stats = long.groupBy(*group_cols).pivot("feature", list(features)).agg(F.first("fill"))
-        stats = stats.select(*group_cols, *[F.col(f).alias(f"_fill_{f}") for f in features])
-    else:
-        raise ValueError(f"unknown imputation strategy {strategy!r}; use one of {IMPUTE_STRATEGIES}")
-    joined = rows.join(stats, list(group_cols), "left")
+        return stats.select(*group_cols, *[F.col(f).alias(f"_fill_{f}") for f in features])
+    raise ValueError(f"unknown imputation strategy {strategy!r}; use one of {IMPUTE_STRATEGIES}")
+
+
+def fill_with(rows: DataFrame, fills: DataFrame, group_cols: Sequence[str], features: Sequence[str]) -> DataFrame:
+    joined = rows.join(fills, list(group_cols), "left")
     return joined.select(*[F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) if c in features
                            else F.col(c) for c in rows.columns])
 
