@@ -29,6 +29,8 @@ from cratedigger.sources.store import TableStore
 FEATURE_COLUMNS = [*AUDIO_FEATURES, "audio_features", "fetched_at"]
 TRACK_COLUMNS = ["album_id", "name", "artists"]
 TRACK_BUCKETS = 64
+# Apart from the versioned table of upserts, so that both can share a warehouse.
+TRACKS_TABLE = "featured_tracks"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -75,7 +77,7 @@ def create_tracks(store: TableStore, tracks: DataFrame) -> None:
     types = SCHEMAS["feature_payloads"]
     empty = tracks.sparkSession.createDataFrame([], types).select(*AUDIO_FEATURES, F.lit(True).alias("audio_features"), "fetched_at").schema
     rows = tracks.select("track_id", *TRACK_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in empty], track_bucket())
-    store.replace("tracks", rows, "bucket", rows.select("bucket"))
+    store.replace(TRACKS_TABLE, rows, "bucket", rows.select("bucket"))
 
 
 def merge_payloads(store: TableStore, payloads: DataFrame) -> None:
@@ -83,12 +85,12 @@ def merge_payloads(store: TableStore, payloads: DataFrame) -> None:
     new = best_payloads(payloads).select("track_id", F.struct(*FEATURE_COLUMNS).alias("new"), track_bucket())
     new.persist()
     touched = new.select("bucket").distinct()
-    old = store.read("tracks").join(touched, "bucket", "left_semi").withColumn("old", F.struct(*FEATURE_COLUMNS))
+    old = store.read(TRACKS_TABLE).join(touched, "bucket", "left_semi").withColumn("old", F.struct(*FEATURE_COLUMNS))
     both = old.join(new, ["track_id", "bucket"], "full")
     better = F.col("new").isNotNull() & (F.col("old.fetched_at").isNull() | (
         F.struct("new.audio_features", "new.fetched_at") > F.struct("old.audio_features", "old.fetched_at")))
     rows = both.select("track_id", *TRACK_COLUMNS, F.when(better, F.col("new")).otherwise(F.col("old")).alias("best"), "bucket")
-    store.replace("tracks", rows.select("track_id", *TRACK_COLUMNS, "best.*", "bucket"), "bucket", touched)
+    store.replace(TRACKS_TABLE, rows.select("track_id", *TRACK_COLUMNS, "best.*", "bucket"), "bucket", touched)
     new.unpersist()
 
 
@@ -108,7 +110,7 @@ def start_feature_merge(spark: SparkSession, source: str, warehouse: str, checkp
 
 def track_features(store: TableStore) -> DataFrame:
     """The features of all tracks that payloads have landed for."""
-    return store.read("tracks").filter(F.col("fetched_at").isNotNull()).select("track_id", *FEATURE_COLUMNS)
+    return store.read(TRACKS_TABLE).filter(F.col("fetched_at").isNotNull()).select("track_id", *FEATURE_COLUMNS)
 
 
 def payload_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -118,7 +120,7 @@ def payload_stream_ingest(spark: SparkSession, root: str, warehouse: str | None
     streaming job, run until the landed data is consumed, and return the tracks' features."""
     store = TableStore(spark, warehouse or scratch_path(spark, "track-features"))
     checkpoint = checkpoint or scratch_path(spark, "track-features-stream")
-    if not store.exists("tracks"):
+    if not store.exists(TRACKS_TABLE):
         create_tracks(store, current_tracks(Landed(spark, root)))
     query = start_feature_merge(spark, os.path.join(root, "feature_payloads.parquet"), store.root,
                                 checkpoint, max_files_per_trigger)

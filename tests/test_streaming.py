@@ -21,7 +21,7 @@ def land(rows, folder: str, parts: list[np.ndarray], start: int = 0):
 
 
 def folders(table: str) -> list[str]:
-    return sorted(os.listdir(os.path.join(table, "tracks", "current")))
+    return sorted(os.listdir(os.path.join(table, fs.TRACKS_TABLE, "current")))
 
 
 def run(spark, landing, warehouse, ckpt, files=None):
@@ -49,7 +49,7 @@ def test_restart_and_arrival_order(spark, odd):
     assert folders(warehouse) == before
     # Tracks without features stay, and those that only payloads name are added.
     named = tracks.select("track_id").union(Landed(spark, odd).feature_payloads.select("track_id")).distinct()
-    assert store.read("tracks").count() == named.count()
+    assert store.read(fs.TRACKS_TABLE).count() == named.count()
 
     # All rows once more, as after a lost checkpoint, change nothing.
     run(spark, landing, warehouse, ckpt + "-new")
