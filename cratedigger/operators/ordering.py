@@ -43,27 +43,40 @@ def with_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Per group: n, min, max and each quantile in ``probs`` (name -> p) of the non-null
-    ``value``, by linear interpolation between order statistics (position (n - 1) p)."""
+    ``value``, by linear interpolation between order statistics (position (n - 1) p).
+
+    Equal values are counted before anything is moved, so a value that most rows share is
+    one row from then on.  The different values are sorted over all tasks, and running
+    counts tell which of them stands at a wanted position.
+    """
     group_cols = list(group_cols)
-    vals = df.filter(F.col(value).isNotNull()).select(*group_cols, F.col(value).alias("_v"))
-    ranked = with_positions(vals, group_cols, [F.col("_v").asc()], "_pos")
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"),
-                                          F.max("_v").alias("max"))
-    wanted = []
+    counts = (df.filter(F.col(value).isNotNull())
+              .groupBy(*group_cols, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    ordered = cut_lineage(counts.orderBy(*group_cols, "_v")
+                          .withColumn("_pid", F.spark_partition_id()))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(*group_cols, "_pid").agg(F.sum("_c").alias("_part")).select(
+        *group_cols, "_pid", F.sum("_part").over(group).alias("n"),
+        F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*group_cols, "_pid").orderBy("_v")
+    # A value stands at the positions from _first up to, but not including, _next.
+    ranked = (ordered.withColumn("_upto", F.sum("_c").over(within))
+              .join(parts, [*group_cols, "_pid"])
+              .withColumn("_next", F.col("_offset") + F.col("_upto"))
+              .withColumn("_first", F.col("_next") - F.col("_c")))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("_first") <= position) & (position < F.col("_next")),
+                            F.col("_v")))
+
+    picks, quantiles = [], []
     for label, p in probs.items():
-        h = (F.col("n") - 1) * F.lit(p)
-        wanted.append(F.struct(F.lit(label).alias("label"), h.alias("h"),
-                               F.floor(h).cast("int").alias("lo"),
-                               F.ceil(h).cast("int").alias("hi")))
-    targets = sizes.select(*group_cols, F.explode(F.array(*wanted)).alias("t")).select(
-        *group_cols, "t.*")
-    picks = targets.select(*group_cols, "label", "h", "lo",
-                           F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos"))
-    at = picks.join(ranked, [*group_cols, "_pos"])
-    interp = at.groupBy(*group_cols, "label", "h", "lo").agg(
-        F.min_by("_v", "_pos").alias("v_lo"), F.max_by("_v", "_pos").alias("v_hi"))
-    interp = interp.select(*group_cols, "label",
-                           (F.col("v_lo") + (F.col("h") - F.col("lo")) *
-                            (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-    wide = interp.groupBy(*group_cols).pivot("label", list(probs)).agg(F.first("q"))
-    return sizes.join(wide, group_cols, "left").select(*group_cols, "n", "min", *probs, "max")
+        place = (F.col("n") - 1) * F.lit(p)
+        picks += [value_at(F.floor(place)).alias(f"_lo_{label}"),
+                  value_at(F.ceil(place)).alias(f"_hi_{label}")]
+        low, high = F.col(f"_lo_{label}"), F.col(f"_hi_{label}")
+        quantiles.append((low + (place - F.floor(place)) * (high - low)).alias(label))
+    return ranked.groupBy(*group_cols, "n").agg(
+        F.min("_v").alias("min"), F.max("_v").alias("max"), *picks).select(
+        *group_cols, "n", "min", *quantiles, "max")

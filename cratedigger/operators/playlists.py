@@ -158,23 +158,33 @@ FROM latest l LEFT JOIN ts USING (playlist_id) LEFT JOIN ars USING (playlist_id)
 
 
 def playlist_track_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Tracks added and removed between consecutive snapshots of each playlist."""
+    """Tracks added and removed between consecutive snapshots of each playlist.
+
+    Each item counts for two comparisons: as a later track in that of its own snapshot with
+    the one before, and as an earlier track in that of the next snapshot with its own.  One
+    pass over the items therefore finds all changes, and no task gets a whole playlist.
+    """
     landed = Landed(spark, root)
+    headers = landed.playlist_headers.select("playlist_id", "snapshot_id", "collected_at").distinct()
     order = Window.partitionBy("playlist_id").orderBy("collected_at", "snapshot_id")
-    pairs = (landed.playlist_headers.select("playlist_id", "snapshot_id", "collected_at")
-             .withColumn("previous_id", F.lag("snapshot_id").over(order))
-             .filter(F.col("previous_id").isNotNull()))
-    items = cur.snapshot_tracks(landed)
-    later = pairs.join(items, ["playlist_id", "snapshot_id"])
-    earlier = pairs.join(items.withColumnRenamed("snapshot_id", "previous_id"),
-                         ["playlist_id", "previous_id"])
-    keys = ["playlist_id", "snapshot_id", "previous_id", "track_id"]
-    added = later.join(earlier.select(*keys), keys, "left_anti").withColumn("change",
-                                                                            F.lit("added"))
-    removed = earlier.join(later.select(*keys), keys, "left_anti").withColumn(
-        "change", F.lit("removed"))
-    cols = ["playlist_id", "snapshot_id", "track_id", "change", "collected_at"]
-    return added.select(*cols).unionByName(removed.select(*cols))
+    own = F.struct(F.col("snapshot_id").alias("compared"), "collected_at",
+                   F.lit(True).alias("later"))
+    following = F.struct(F.lead("snapshot_id").over(order).alias("compared"),
+                         F.lead("collected_at").over(order).alias("collected_at"),
+                         F.lit(False).alias("later"))
+    first = F.row_number().over(order) == 1
+    comparisons = (headers.select("playlist_id", "snapshot_id", F.when(~first, own).alias("own"),
+                                  following.alias("following"))
+                   .select("playlist_id", "snapshot_id", F.inline(F.array("own", "following")))
+                   .filter(F.col("compared").isNotNull()))
+    items = landed.playlist_items.filter(F.col("track_id").isNotNull()).select(
+        "playlist_id", "snapshot_id", "track_id")
+    held = (items.join(comparisons, ["playlist_id", "snapshot_id"])
+            .groupBy("playlist_id", "compared", "track_id", "collected_at")
+            .agg(F.bool_or("later").alias("after"), F.bool_or(~F.col("later")).alias("before")))
+    return held.filter(F.col("after") != F.col("before")).select(
+        "playlist_id", F.col("compared").alias("snapshot_id"), "track_id",
+        F.when(F.col("after"), "added").otherwise("removed").alias("change"), "collected_at")
 
 
 PLAYLIST_TRACK_CHANGES_SQL = """

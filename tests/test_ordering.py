@@ -38,3 +38,14 @@ def test_positions_and_quantiles_match_pandas(spark, rows):
         assert rec.n == len(vals)
         assert rec.median == pytest.approx(np.quantile(vals, 0.5), rel=1e-9, abs=1e-9)
         assert rec.q1 == pytest.approx(np.quantile(vals, 0.25), rel=1e-9, abs=1e-9)
+
+
+def test_quantiles_when_most_rows_share_one_value(spark):
+    rows = spark.range(200_000).selectExpr(
+        "'hot' AS g", "IF(id % 10 < 9, 0.0D, id) AS v").unionByName(
+        spark.range(3).selectExpr("'small' AS g", "CAST(id AS DOUBLE) AS v"))
+    got = {r["g"]: r for r in exact_quantiles(rows, ["g"], "v", {"median": 0.5, "p95": 0.95}).collect()}
+    values = np.array([0.0 if i % 10 < 9 else i for i in range(200_000)])
+    assert (got["hot"]["n"], got["hot"]["min"], got["hot"]["median"]) == (200_000, 0.0, 0.0)
+    assert got["hot"]["p95"] == pytest.approx(np.quantile(values, 0.95))
+    assert tuple(got["small"]) == ("small", 3, 0.0, 1.0, 1.9, 2.0)
