@@ -18,6 +18,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
                              MLReadable, MLReader, MLWritable, MLWriter)
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratedigger.operators.features import (SQUASH_THRESHOLD, fill_values, fill_with, population_stats, scale_with,
                                             squashed)
@@ -103,6 +104,21 @@ class GroupScaler(Estimator, HasGroupCols, HasInputCols, DefaultParamsReadable,
         return self._copyValues(GroupScalerModel(population_stats(dataset, self.getOrDefault("groupCols"), self.getInputCols())))
 
 
+class RoundedValues(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Rounds columns, so that the last digits of a learnt mean don't decide what counts as small."""
+
+    decimals = Param(Params._dummy(), "decimals", "digits kept after the point", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCols: list[str] | None = None, decimals: int = 9):
+        super().__init__()
+        self._setDefault(decimals=9)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns({c: F.round(c, self.getOrDefault("decimals")) for c in self.getInputCols()})
+
+
 class SmallValues(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Sets nulls and values strictly inside plus or minus ``threshold`` to 0."""
 

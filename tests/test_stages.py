@@ -5,12 +5,13 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from cratedigger.operators import features
 from cratedigger.operators.stages import GroupImputer, GroupScaler, SmallValues
+from cratedigger.plans import preparation
+from cratedigger.sources.landed import Landed
 from tests.oracle import assert_same
 
 GROUP = ["radar_name"]
 
 
-
 @pytest.mark.parametrize("strategy", features.IMPUTE_STRATEGIES)
 def test_saved_pipeline_scores_the_same(spark, odd, tmp_path, strategy):
     columns = features.MODEL_FEATURES
@@ -34,3 +35,15 @@ def test_stages_give_the_standard_features(spark, odd):
     table = features.select_features(spark, odd).cache()
     model = Pipeline(stages=[GroupScaler(groupCols=GROUP, inputCols=features.MODEL_FEATURES), SmallValues(inputCols=features.MODEL_FEATURES)]).fit(table)
     assert_same(model.transform(table), odd, features.MEAN_SQUASH_SQL)
+
+
+def test_saved_preparation_gives_the_standard_features_of_the_rows_it_learnt(spark, sf001, tmp_path):
+    landed = Landed(spark, sf001)
+    preparation.learn_preparation(landed, f"{tmp_path}/preparation")
+    learnt = features.select_features(spark, sf001).select("radar_name", "track_id")
+    unknown = learnt.limit(3).selectExpr("'a radar without good targets' AS radar_name", "track_id")
+    found = preparation.prepared(learnt.unionByName(unknown), landed, f"{tmp_path}/preparation").collect()
+    expected = {(r.radar_name, r.track_id): r[2:] for r in features.mean_squash(spark, sf001).collect()}
+    assert len(found) == len(expected) > 0
+    for row in found:
+        assert row[2:] == pytest.approx(expected[row.radar_name, row.track_id], abs=1e-8)

@@ -11,6 +11,7 @@ from cratedigger.sources.current import current_tracks
 from cratedigger.sources.landed import Landed
 from cratedigger.sources.store import TableStore
 from cratedigger.streaming import features as fs
+from cratedigger.streaming import releases
 from tests.oracle import assert_same
 
 
@@ -54,3 +55,18 @@ def test_restart_and_arrival_order(spark, odd):
     # All rows once more, as after a lost checkpoint, change nothing.
     run(spark, landing, warehouse, ckpt + "-new")
     assert_same(fs.track_features(store), odd, fs.PAYLOAD_STREAM_INGEST_SQL)
+
+
+def test_release_watch_in_any_order_and_after_a_restart(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "album_payloads.parquet"))
+    parts = np.array_split(np.random.default_rng(3).permutation(rows.num_rows), 3)
+    work = tempfile.mkdtemp(prefix="release-watch-", dir="/tmp")
+    landing, warehouse, ckpt = (os.path.join(work, n) for n in ("landing", "warehouse", "ckpt"))
+    followed = releases.followed_artists(Landed(spark, sf001))
+    for checkpoint, landed, start in ((ckpt, parts[:2], 0), (ckpt, parts[2:], 2), (ckpt + "-lost", [], 3)):
+        land(rows, landing, landed, start)
+        query = releases.start_release_watch(spark, landing, followed, warehouse, checkpoint, 1)
+        query.awaitTermination()
+        assert query.exception() is None
+    found = TableStore(spark, warehouse).read(releases.RELEASES_TABLE).drop("bucket")
+    assert_same(found, sf001, releases.RELEASE_WATCH_SQL)
