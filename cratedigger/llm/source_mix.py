@@ -40,7 +40,8 @@ def source_targets(sources: DataFrame, weights: DataFrame, most: int = MOST_COPI
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), id_column: str = "doc_id",
-                text_column: str = "text", source_column: str = "source", seed: int = 7) -> DataFrame:
+                text_column: str = "text", source_column: str = "source", seed: int = 7,
+                favour_column: str | None = None) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies, taken) for each row of ``docs``.
 
     ``size`` is the number of words, 0 for a null text. A source that needs r times its words
@@ -50,13 +51,19 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), id_column:
     document then closes the gap if that brings the words nearer. Where more than half of the
     words are needed, the documents to leave out are drawn in the same way, so that the others
     always suffice beside a very long one. A document without words is taken by its own chance.
+    ``favour_column`` names a number by which the odds of a document are multiplied, such as a quality score:
+    of two documents in a source, one with 3 has three times the odds of one with 1. Without it, or where it is
+    null, documents have equal odds; numbers below 1e-9, or above 1e9, count as these. Rows that repeat an id take the greatest.
     The random number is a hash of the id, so reruns agree, and rows that repeat an id share
     their fate. A null source is a source like any other. Sources without words take nothing
     beyond whole copies.
     """
+    favour = F.lit(1.0) if favour_column is None else F.coalesce(F.greatest(F.lit(1e-9), F.least(
+        F.lit(1e9), F.nanvl(docs[favour_column].cast("double"), F.lit(None)))), F.lit(1.0))
     sized = stored(docs.select(
         docs[id_column].alias("doc_id"), docs[source_column].alias("source"),
-        F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sized")
+        F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        favour.alias("favour")), "sized")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = stored(source_targets(sources, cycled_weights(sources, cycle)).select(
@@ -65,7 +72,8 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), id_column:
         "chance", F.when(F.col("leave"), 1 - F.col("part")).otherwise(F.col("part"))), "mix-plan")
 
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = F.try_divide(F.col("draw") / (1 - F.col("draw")), F.col("chance") / (1 - F.col("chance")))
+    inclusion = F.col("chance") / (1 - F.col("chance")) * F.when(F.col("leave"), 1 / F.col("favour")).otherwise(F.col("favour"))
+    odds = F.try_divide(F.col("draw") / (1 - F.col("draw")), inclusion)
     ranked = stored(with_source(with_id_words(sized), plan.select("source", "leave", "chance")).withColumn(
         "draw", F.when(F.col("leave"), 1 - draw).otherwise(draw)).withColumn("odds", odds).select(
             "doc_id", "source", "size", "id_words", F.struct(F.coalesce(F.col("odds") / (1 + F.col("odds")), F.lit(1.0)).alias("place"), "doc_id").alias("rank")), "mix-ranked")
@@ -84,11 +92,12 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), id_column:
 
 
 def with_id_words(sized: DataFrame) -> DataFrame:
-    """``sized`` with id_words, the words of all rows that have the row's source and id."""
+    """``sized`` with id_words, the words of all rows that have the row's source and id, and the greatest favour of these."""
     repeated = sized.groupBy(F.col("source").alias("of_source"), F.col("doc_id").alias("of_id")).agg(
-        F.sum("size").alias("words"), F.count("*").alias("rows")).where("rows > 1")
+        F.sum("size").alias("words"), F.max("favour").alias("most"), F.count("*").alias("rows")).where("rows > 1")
     same = sized["source"].eqNullSafe(repeated["of_source"]) & sized["doc_id"].eqNullSafe(repeated["of_id"])
-    return sized.join(repeated, same, "left").select(*sized.columns, F.coalesce("words", "size").alias("id_words"))
+    return sized.join(repeated, same, "left").select(
+        "doc_id", "source", "size", F.coalesce("most", "favour").alias("favour"), F.coalesce("words", "size").alias("id_words"))
 
 
 def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:

@@ -126,6 +126,22 @@ def test_mix_takes_its_targets_beside_a_very_long_document(spark):
     assert all(len(c) == 1 for c in copies.values())
 
 
+def test_mix_takes_documents_by_their_odds(spark):
+    # Made up: 400 sources of 20 equal documents each, half of them with four times the odds.
+    rows = [(20 * k + i, "w w w", f"s{k:03}", 4.0 if i % 2 else 1.0) for k in range(400) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality double")
+    found = source_mix.mix_sources(docs, (1, 2), favour_column="quality").collect()
+    for weight in (0, 1):
+        share, drawn = (2 / 3, 1 / 3)[weight], Counter()
+        for r in found:
+            if int(r.source[1:]) % 2 == weight:
+                drawn[r.doc_id % 2] += r.copies - weight
+        # The odds that let both kinds together take their share of the documents.
+        level = next(x / 1000 for x in range(1, 10000) if x / (1000 + x) + 4 * x / (1000 + 4 * x) >= 2 * share)
+        assert math.isclose(drawn[0] / 2000, level / (1 + level), abs_tol=0.04)
+        assert math.isclose(drawn[1] / 2000, 4 * level / (1 + 4 * level), abs_tol=0.04)
+
+
 def test_packed_rows_give_documents_back(docs, nothing):
     tokenizer, parts, held = Tokenizer.from_file(), Counter(), {}
     for row in packing.pack_documents(docs, tokenizer, row_tokens=64).collect():
