@@ -16,35 +16,42 @@ from cratedigger.llm.words import Words, lowered, mix, split_words, text_slices,
 # Each mask looks at the words under its ones and ignores those under its zeros, so a changed word hides
 # a passage from some places only.
 MASKS = ("111001011", "110110101", "101011011")
-SPAN = 9
+# Items of fewer words than this use shorter masks too. With them, no item is missed that has one word in five changed.
+SHORT_ITEM_WORDS = 16
+SHORT_MASKS = ("11111", "10110011", "110101001")
+# Items of fewer words than this must stand in the text unchanged.
+VERBATIM_WORDS = 9
 # A passage counts from so many words on, or as a whole item if that is shorter, with this share of equal words.
 PASSAGE_WORDS = 13
 EQUAL_SHARE = 0.8
 
 
-def seed_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask: where in the batch it fits inside a text, and the hash of the words it looks at."""
+def seed_hashes(words: Words) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each mask, where in the batch it fits inside a text, and the hash of the words it looks at."""
     hashes = word_hashes(words)
-    last = np.repeat(words.first[1:], np.diff(words.first)) - SPAN
-    at = np.flatnonzero(np.arange(len(hashes)) <= last)
-    for number, mask in enumerate(MASKS):
+    ends = np.repeat(words.first[1:], np.diff(words.first))
+    for number, mask in enumerate(MASKS + SHORT_MASKS):
+        at = np.flatnonzero(np.arange(len(hashes)) + len(mask) <= ends)
         seed = np.full(len(at), number, dtype=np.uint64)
         for i, used in enumerate(mask):
             if used == "1":
                 seed = mix(seed * np.uint64(31) + hashes[at + i])
-        yield at, seed
+        yield mask, at, seed
 
 
 def seeds(batches: Iterator[pa.RecordBatch], sieve: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """(id, seed, place) for each seed of each text, or only for those that the sieve lets pass."""
+    """(id, seed, place) for the seeds of documents that the sieve lets pass or, without a sieve, for those of benchmark items."""
     for whole in batches:
         for batch in text_slices(whole, "text"):
             words = split_words(lowered(batch.column("text")))
-            for at, seed in seed_hashes(words):
+            for mask, at, seed in seed_hashes(words):
                 if sieve is not None:
                     hit = passing(sieve, seed)
                     at, seed = at[hit], seed[hit]
                 text = np.searchsorted(words.first, at, side="right") - 1
+                if sieve is None and mask in SHORT_MASKS:
+                    short = np.diff(words.first)[text] < SHORT_ITEM_WORDS
+                    at, seed, text = at[short], seed[short], text[short]
                 yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(seed.view(np.int64)),
                                        pa.array(at - words.first[text])], ["id", "seed", "place"])
 
@@ -54,8 +61,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     """(doc_id, item_id, doc_word, item_word, words, equal_words): the longest passage of each item in each document that has one.
 
     A passage is a stretch of words that stands in both with at most one word in five changed: PASSAGE_WORDS or more,
-    or the whole item if it is shorter. Items of fewer than nine words can't be told from common phrases and match nothing,
-    like null and empty texts. Documents without a passage have no row. Repeated ids count as one
+    or the whole item if it is shorter. Items of five to eight words must stand there unchanged. Still shorter ones can't be
+    told from common phrases and match nothing, like null and empty texts. Documents without a passage have no row. Repeated ids count as one
     document or item each; rows with a null id are ignored, and so are other columns.
 
     The seeds of the benchmark first sieve those of the documents, in a bitmap of fixed size. What
@@ -88,7 +95,8 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = text_hashes[texts.first[i]: texts.first[i + 1]]
                 item = item_hashes[items.first[i]: items.first[i + 1]]
                 best = max((passage(text, item, shift) for shift in shifts.as_py()), key=lambda p: (p[2], p[3]))
-                if best[2] >= min(PASSAGE_WORDS, len(item)):
+                changed = best[2] - best[3]
+                if best[2] >= min(PASSAGE_WORDS, len(item)) and not (changed and len(item) < VERBATIM_WORDS):
                     rows.append(i)
                     found.append(best)
             columns = np.array(found, dtype=np.int64).reshape(-1, 4).T
