@@ -103,13 +103,8 @@ def audio_filter(spark: SparkSession, root: str) -> DataFrame:
         "radar_name", "track_id")
 
 
-def _rule_sql(x: str) -> str:
-    return x
-
-
-AUDIO_FILTER_SQL = """
-WITH t AS (SELECT DISTINCT track_id FROM track_payloads),
-f AS (SELECT * FROM feature_payloads WHERE danceability IS NOT NULL OR energy IS NOT NULL OR
+# The audio rules that each of the tracks t (track_id) fails, per radar.
+AUDIO_FAILS_SQL = """f AS (SELECT * FROM feature_payloads WHERE danceability IS NOT NULL OR energy IS NOT NULL OR
       key IS NOT NULL OR loudness IS NOT NULL OR mode IS NOT NULL OR speechiness IS NOT NULL OR
       acousticness IS NOT NULL OR instrumentalness IS NOT NULL OR liveness IS NOT NULL OR
       valence IS NOT NULL OR tempo IS NOT NULL OR time_signature IS NOT NULL
@@ -127,7 +122,10 @@ fails AS (SELECT DISTINCT r2.radar_name, tf.track_id FROM r2, tf
   WHERE NOT coalesce(CASE r2.op WHEN 'gt' THEN tf.fm[r2.feat] > r2.v
     WHEN 'gte' THEN tf.fm[r2.feat] >= r2.v WHEN 'lt' THEN tf.fm[r2.feat] < r2.v
     WHEN 'lte' THEN tf.fm[r2.feat] <= r2.v WHEN 'eq' THEN tf.fm[r2.feat] = r2.v
-    WHEN 'ne' THEN coalesce(tf.fm[r2.feat] <> r2.v, true) ELSE false END, false))
+    WHEN 'ne' THEN coalesce(tf.fm[r2.feat] <> r2.v, true) ELSE false END, false))"""
+
+AUDIO_FILTER_SQL = f"""
+WITH t AS (SELECT DISTINCT track_id FROM track_payloads), {AUDIO_FAILS_SQL}
 SELECT r.radar_name, tf.track_id FROM radar_configs r, tf
 WHERE NOT EXISTS (SELECT 1 FROM fails x WHERE x.radar_name = r.radar_name AND x.track_id = tf.track_id)
 """
@@ -185,6 +183,28 @@ def seed_inputs(spark: SparkSession, root: str) -> DataFrame:
     return seeds(landed, landed.radar_configs, cur.latest_runs(landed))
 
 
+CURRENT_TRACKS_SQL = """tcur AS (SELECT track_id, album_id, name,
+    list_transform(artists, lambda a: a.id) AS artists, duration_ms, fetched_at
+  FROM track_payloads
+  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY fetched_at DESC) = 1)"""
+
+SEED_INPUTS_SQL = f"""
+WITH {LATEST_RUN_SQL}, {CURRENT_TRACKS_SQL},
+latest AS (SELECT playlist_id, snapshot_id FROM playlist_headers
+  QUALIFY row_number() OVER (PARTITION BY playlist_id ORDER BY collected_at DESC, snapshot_id DESC) = 1),
+pls AS (SELECT radar_name, great_targets AS playlist_id FROM radar_configs
+  UNION SELECT radar_name, good_targets FROM radar_configs
+  UNION SELECT radar_name, unnest(map_values(extra_playlists)) FROM radar_configs WHERE extra_active),
+fresh AS (SELECT DISTINCT radar_name, track_id FROM pls JOIN latest USING (playlist_id)
+  JOIN playlist_items USING (playlist_id, snapshot_id) WHERE track_id IS NOT NULL),
+ids AS (SELECT radar_name, 'track' AS kind, track_id AS id, true AS fresh FROM fresh
+  UNION ALL SELECT radar_name, 'artist', unnest(t.artists), true FROM fresh JOIN tcur t USING (track_id)
+  UNION ALL SELECT radar_name, 'track', unnest(input_tracks), false FROM lrun
+  UNION ALL SELECT radar_name, 'artist', unnest(radar_artists), false FROM lrun)
+SELECT radar_name, kind, id, NOT bool_or(fresh) AS from_last_run FROM ids GROUP BY radar_name, kind, id
+"""
+
+
 def removed_artists(configs: DataFrame, artists: DataFrame, blacklist: DataFrame) -> DataFrame:
     """(radar_name, artist_id): catalog artists matching the genre filter, plus the
     entries of the blacklist the radar names."""
@@ -276,11 +296,6 @@ def eligible_tracks(spark: SparkSession, root: str) -> DataFrame:
     return albums.join(tracks, "album_id").select("run_id", "track_id", "album_id")
 
 
-CURRENT_TRACKS_SQL = """tcur AS (SELECT track_id, album_id, name,
-    list_transform(artists, lambda a: a.id) AS artists, duration_ms, fetched_at
-  FROM track_payloads
-  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY fetched_at DESC) = 1)"""
-
 ELIGIBLE_TRACKS_SQL = f"""
 WITH {CURRENT_TRACKS_SQL},
 ra AS (SELECT DISTINCT run_id, unnest(radar_albums) AS album_id FROM run_history)
@@ -391,3 +406,16 @@ def track_filters(spark: SparkSession, root: str) -> DataFrame:
                          F.sum(F.col("kept").cast("int")).alias("k")).first()
         log.info("eligible %d, kept %d", totals["n"], totals["k"] or 0)
     return out
+
+
+TRACK_FILTERS_SQL = f"""
+WITH t AS (SELECT DISTINCT unnest(eligible_tracks) AS track_id FROM run_history), {AUDIO_FAILS_SQL}, {CURRENT_TRACKS_SQL},
+c AS (SELECT DISTINCT run_id, radar_name, radar_artists, removed_artists, unnest(eligible_tracks) AS track_id FROM run_history)
+SELECT c.run_id, c.track_id,
+  NOT EXISTS (SELECT 1 FROM fails x WHERE x.radar_name = c.radar_name AND x.track_id IS NOT DISTINCT FROM c.track_id)
+  AND CASE r.artist_filter
+    WHEN 'hard' THEN coalesce(list_bool_and(list_transform(tcur.artists, lambda a: list_contains(c.radar_artists, a))), true)
+    WHEN 'soft' THEN NOT coalesce(list_bool_or(list_transform(tcur.artists, lambda a: list_contains(c.removed_artists, a))), false)
+    ELSE true END AS kept
+FROM c LEFT JOIN radar_configs r USING (radar_name) LEFT JOIN tcur USING (track_id)
+"""

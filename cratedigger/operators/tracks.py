@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,11 @@ GROUP BY uid HAVING count(*) >= 2
 """
 
 
+# What a lookup returns unless told otherwise, and which of its fields belong to the album.
+LOOKUP_FIELDS = ("name", "artists", "album_id", "album_name", "release_date")
+ALBUM_FIELDS = {"album_name", "release_date"}
+
+
 def largest_playlist_ids(landed: Landed) -> DataFrame:
     """Distinct track ids of the playlist with the most item rows (ties: smallest id)."""
     sizes = landed.playlist_items.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
@@ -87,19 +93,25 @@ def largest_playlist_ids(landed: Landed) -> DataFrame:
             .filter(F.col("track_id").isNotNull()).select("track_id").distinct())
 
 
-def lookup_tracks(landed: Landed, ids: DataFrame) -> DataFrame:
-    """Current rows of the requested track ids with their current album's fields."""
+def lookup_tracks(landed: Landed, ids: DataFrame, fields: Sequence[str] = LOOKUP_FIELDS) -> DataFrame:
+    """track_id and the chosen ``fields`` of the current rows of ``ids`` (track_id).
+
+    A field is a column of the current tracks, or album_name or release_date of the track's
+    current album. Albums are read only if one of their fields is chosen. Unknown ids have no row.
+    """
     tracks = cur.current_tracks(landed).join(ids, "track_id", "left_semi")
-    albums = cur.current_albums(landed).select(
-        "album_id", F.col("name").alias("album_name"), "release_date")
-    return tracks.join(albums, "album_id", "left").select(
-        "track_id", "name", "artists", "album_id", "album_name", "release_date")
+    if not ALBUM_FIELDS.isdisjoint(fields):
+        albums = cur.current_albums(landed).select(
+            "album_id", F.col("name").alias("album_name"), "release_date")
+        tracks = tracks.join(albums, "album_id", "left")
+    return tracks.select("track_id", *[f for f in fields if f != "track_id"])
 
 
-def entity_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Track rows with album fields for the tracks of the largest playlist."""
+def entity_lookup(spark: SparkSession, root: str, ids: DataFrame | None = None,
+                  fields: Sequence[str] = LOOKUP_FIELDS) -> DataFrame:
+    """Track rows with album fields for ``ids`` (track_id), by default the tracks of the largest playlist."""
     landed = Landed(spark, root)
-    return lookup_tracks(landed, largest_playlist_ids(landed))
+    return lookup_tracks(landed, largest_playlist_ids(landed) if ids is None else ids, fields)
 
 
 ENTITY_LOOKUP_SQL = f"""
