@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cratedigger.llm.sieve import build_sieve, passing
 from cratedigger.llm.storage import stored
-from cratedigger.llm.words import Words, lowered, mix, split_words, text_slices, word_hashes
+from cratedigger.llm.words import BASE, lowered, powers, split_words, text_slices, word_hashes
 
 # Each mask looks at the words under its ones and ignores those under its zeros, so a changed word hides
 # a passage from some places only.
@@ -26,17 +26,14 @@ PASSAGE_WORDS = 13
 EQUAL_SHARE = 0.8
 
 
-def seed_hashes(words: Words) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Each mask, where in the batch it fits inside a text, and the hash of the words it looks at."""
-    hashes = word_hashes(words)
-    ends = np.repeat(words.first[1:], np.diff(words.first))
-    for number, mask in enumerate(MASKS + SHORT_MASKS):
-        at = np.flatnonzero(np.arange(len(hashes)) + len(mask) <= ends)
-        seed = np.full(len(at), number, dtype=np.uint64)
-        for i, used in enumerate(mask):
-            if used == "1":
-                seed = mix(seed * np.uint64(31) + hashes[at + i])
-        yield mask, at, seed
+def seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
+    """For each place at which the mask fits, a hash of the words it looks at."""
+    places = max(0, len(hashes) - len(mask) + 1)
+    seed = np.zeros(places, dtype=np.uint64)
+    for i, (used, factor) in enumerate(zip(mask, powers(BASE, len(mask)))):
+        if used == "1":
+            seed += hashes[i: i + places] * factor
+    return seed
 
 
 def seeds(batches: Iterator[pa.RecordBatch], sieve: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
@@ -44,15 +41,16 @@ def seeds(batches: Iterator[pa.RecordBatch], sieve: np.ndarray | None = None) ->
     for whole in batches:
         for batch in text_slices(whole, "text"):
             words = split_words(lowered(batch.column("text")))
-            for mask, at, seed in seed_hashes(words):
-                if sieve is not None:
-                    hit = passing(sieve, seed)
-                    at, seed = at[hit], seed[hit]
+            hashes, sizes = word_hashes(words), np.diff(words.first)
+            for mask in MASKS + SHORT_MASKS:
+                seed = seed_hashes(hashes, mask)
+                at = np.arange(len(seed)) if sieve is None else passing(sieve, seed)
                 text = np.searchsorted(words.first, at, side="right") - 1
+                inside = at + len(mask) <= words.first[text + 1]
                 if sieve is None and mask in SHORT_MASKS:
-                    short = np.diff(words.first)[text] < SHORT_ITEM_WORDS
-                    at, seed, text = at[short], seed[short], text[short]
-                yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(seed.view(np.int64)),
+                    inside &= sizes[text] < SHORT_ITEM_WORDS
+                at, text = at[inside], text[inside]
+                yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(seed[at].view(np.int64)),
                                        pa.array(at - words.first[text])], ["id", "seed", "place"])
 
 
