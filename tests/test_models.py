@@ -19,6 +19,7 @@ from cratedigger.operators.neighbours import k_nearest, vote
 from cratedigger.operators.tree import fit_tree, predict_tree, tree_depth
 from cratedigger.plans import clustering as cl
 from cratedigger.plans import identifier as idf
+from cratedigger.session import cut_lineage
 from cratedigger.sources.landed import Landed
 from cratedigger.sources.models import ModelNotFoundError, ModelStore
 
@@ -376,3 +377,20 @@ def test_fits_spread_over_tasks_and_report_unfinished_starts(spark, monkeypatch,
     assert not caplog.records
     fit_kmeans(points, ["g"], "id", ["x"], 2, max_iter=1)
     assert "still moved after 1 iterations" in caplog.text
+
+
+def test_kmeans_groups_centres_in_many_tasks(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(kmeans, "cut_lineage", recorded)
+    monkeypatch.setattr(kmeans, "DISTANCES_PER_PARTITION", 1000)
+    points = pd.DataFrame({"radar_name": "r", "track_id": [str(i) for i in range(200)], "x": [float(i % 50) for i in range(200)]})
+    fit = fit_kmeans(spark.createDataFrame(points), ["radar_name"], "track_id", ["x"], 3)
+    check_kmeans(points, fit.assignments.toPandas(), fit.centres.toPandas(), ["radar_name"], ["x"])
+    steps = [plan for plan in plans if "_sse" in plan and "CollectMetrics" in plan]
+    # Partitions merged without a shuffle ("false") above the grouping would put all of it into one task.
+    assert steps and all(plan.splitlines()[1].endswith("Repartition 1, true") for plan in steps)
