@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cratedigger.operators import features as fe
 from cratedigger.operators import kmeans, labels
 from cratedigger.operators.kmeans import fit_kmeans
-from cratedigger.operators.neighbours import k_nearest, vote
+from cratedigger.operators.neighbours import k_nearest, vote, votes
 from cratedigger.operators.tree import fit_tree, predict_tree, tree_depth
 from cratedigger.plans import clustering as cl
 from cratedigger.plans import identifier as idf
@@ -229,6 +229,25 @@ def test_knn_in_dense_and_sparse_groups(spark):
     assert list(got.toPandas().sort_values(key)["neighbour"]) == list(want["neighbour"])
 
 
+def test_knn_of_several_orders_in_one_search(spark):
+    # Made-up rows: two features of like spread, so that the nearest rows differ between the orders.
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"radar_name": np.repeat(["a", "b"], 90), "track_id": [f"t{i:03}" for i in range(180)],
+                         "x": rng.random(180), "y": rng.random(180), "target": np.arange(180) % 2})
+    train, test = rows[rows.index % 3 > 0], rows[rows.index % 3 == 0]
+    key = ["radar_name", "track_id", "rank"]
+    found = k_nearest(spark.createDataFrame(train), spark.createDataFrame(test), ["radar_name"], "track_id", ["x", "y"], 4, [1, 2, 3])
+    both = votes(found, ["radar_name", "track_id", "p"], [(2, "uniform"), (4, "distance")]).toPandas()
+    assert len(both) == 60 * 3 * 2
+    for p, got in found.toPandas().sort_values(key).groupby("p"):
+        want = brute_force_knn(train, test, ["x", "y"], 4, p).sort_values(key)
+        assert list(got["neighbour"]) == list(want["neighbour"])
+        assert np.allclose(got["distance"], want["distance"], rtol=1e-9)
+        single = vote(found.filter(F.col("p") == p), ["radar_name", "track_id"], 4, "distance").toPandas()
+        same = both[(both["p"] == p) & (both["k"] == 4)].merge(single, on=["radar_name", "track_id"])
+        assert len(same) == 60 and np.allclose(same["score_x"], same["score_y"])
+
+
 def test_tree_invariants(spark, sample):
     train = spark.createDataFrame(sample[sample["split"] == "train"]).withColumn(
         "_w", idf.class_weight())
