@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratedigger.operators import features as fe
-from cratedigger.operators import kmeans, labels
+from cratedigger.operators import kmeans, labels, tree
 from cratedigger.operators.kmeans import fit_kmeans
 from cratedigger.operators.neighbours import k_nearest, vote, votes
 from cratedigger.operators.tree import fit_tree, predict_tree, tree_depth
@@ -262,6 +262,15 @@ def test_tree_invariants(spark, sample):
         assert acc >= one_class - 1e-12
 
 
+def test_tree_is_the_same_when_many_tasks_count(spark, monkeypatch):
+    # Made-up rows: the class follows from two features.
+    rows = [("r", f"t{i}", float(i % 11), float(i % 5), int(i % 11 > 6 or i % 5 == 0), 1.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "radar_name string, track_id string, x double, y double, target int, w double")
+    whole = fit_tree(df, ["radar_name"], ["x", "y"], "target", "w", 4).select("splits", "leaves").first()
+    monkeypatch.setattr(tree, "VALUES_PER_PARTITION", 100)
+    assert fit_tree(df, ["radar_name"], ["x", "y"], "target", "w", 4).select("splits", "leaves").first() == whole
+
+
 def test_tree_separates_made_up_classes(spark):
     # Made-up rows: class 1 exactly when x > 3, with a useless second feature.
     rows = [("r", f"t{i}", float(i % 7), float(i % 2), int(i % 7 > 3), 1.0) for i in range(70)]
