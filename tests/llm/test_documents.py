@@ -179,6 +179,20 @@ def test_scores_match_counts_and_beat_them(spark, sf001, docs, nothing):
     assert text_scores.score_texts(docs, F.lit(False)).where("score < 0").count() == docs.count()
 
 
+def test_scores_use_rare_contexts_of_a_large_corpus(spark):
+    from cratedigger.llm import ppm
+    from cratedigger.llm.words import split_words
+    # Made up: beside six million bytes of one word, a few texts stand once or twice.
+    rare = ["seven old owls watch", "a grey owl watches the river", "seven old owls wait", "zebra", None]
+    texts = ["word " * 60_000] * 20 + rare
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in text_scores.score_texts(rows, F.col("doc_id") != 22).collect()}
+    learnt = ppm.text_grams(split_words(pa.array([t for i, t in enumerate(texts) if i != 22])))[0]
+    trie = ppm.build_trie(*text_scores.levels(*np.unique(learnt, return_counts=True), range(1, ppm.ORDER + 2)))
+    for i, text in enumerate(texts):
+        assert math.isclose(found[i], trie.score(ppm.text_grams(split_words(pa.array([text], pa.string())))[0]).sum(), rel_tol=1e-6)
+
+
 def test_trie_probabilities_sum_to_one():
     from cratedigger.llm import ppm
     from cratedigger.llm.words import split_words
