@@ -422,3 +422,19 @@ def test_kmeans_groups_centres_in_many_tasks(spark, monkeypatch):
     steps = [plan for plan in plans if "_sse" in plan and "CollectMetrics" in plan]
     # Partitions merged without a shuffle ("false") above the grouping would put all of it into one task.
     assert steps and all(plan.splitlines()[1].endswith("Repartition 1, true") for plan in steps)
+
+
+def test_small_kmeans_fits_move_centres_out_of_many_tasks_too(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(kmeans, "cut_lineage", recorded)
+    points = pd.DataFrame({"g": "a", "id": [str(i) for i in range(60)], "x": [float(i % 20) for i in range(60)]})
+    fit = fit_kmeans(spark.createDataFrame(points), ["g"], "id", ["x"], 3)
+    check_kmeans(points.rename(columns={"id": "track_id"}), fit.assignments.toPandas().rename(columns={"id": "track_id"}),
+                 fit.centres.toPandas(), ["g"], ["x"])
+    merged = [line for plan in plans for line in plan[:2] if "Repartition" in line]
+    assert merged and all(line.endswith("Repartition 1, true") for line in merged)
